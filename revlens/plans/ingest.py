@@ -43,6 +43,21 @@ def landed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def kept_records(lines: DataFrame) -> DataFrame:
+    """Valid records without redelivered lines (the earliest position of each
+    value is kept): the batch form of the streaming ingest's review table."""
+    judged = landing.judge_lines(lines.select(*RAW_LINE_COLUMNS))
+    valid = judged.filter(F.col("reason").isNull())
+    first = valid.groupBy("value").agg(F.min(landing.line_position()).alias("__first"))
+    kept = valid.join(first, "value").filter(landing.line_position() == F.col("__first"))
+    return kept.select("file_name", "line_number", "arrived_at", *landing.review_fields())
+
+
+def review_kept_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid landed records with redelivered lines removed, in batch form."""
+    return kept_records(read_review_lines(spark, base_dir))
+
+
 def late_review_arrivals(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
     """Per landed file: valid records, records without time, records later
     than ``days`` after their review time, and the largest lateness in days."""
