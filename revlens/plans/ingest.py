@@ -24,22 +24,39 @@ def review_ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per landed file: lines, valid records, rejects by reason and redelivered valid lines."""
+    """Per landed file: lines, valid records, rejects by reason and redelivered valid lines.
+
+    Redelivered lines of a file = its valid lines minus those holding the
+    first arrival position of their value.  The first positions come from
+    one grouped ``min`` per value, counted per file: two aggregates and a
+    join of two per-file tables, no join back to the lines.
+    """
     judged = landing.judge_lines(read_review_lines(spark, base_dir).select(*RAW_LINE_COLUMNS)).drop("__v")
-    marked = landing.mark_redeliveries(judged.filter(F.col("reason").isNull())).select(
-        *RAW_LINE_COLUMNS, "reason", "redelivered"
-    )
-    rejected = judged.filter(F.col("reason").isNotNull()).withColumn("redelivered", F.lit(False))
-    every = marked.unionByName(rejected.select(*RAW_LINE_COLUMNS, "reason", "redelivered"))
     reason = F.col("reason")
     per_reason = [F.count_if(reason == F.lit(r)).alias(r) for r in landing.REJECT_REASONS]
-    return every.groupBy("file_name").agg(
+    per_file = judged.groupBy("file_name").agg(
         F.min("arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(reason.isNull()).alias("valid"),
         F.count_if(reason.isNotNull()).alias("rejected"),
         *per_reason,
-        F.count_if(F.col("redelivered")).alias("redelivered"),
+    )
+    firsts = (
+        judged.filter(reason.isNull())
+        .groupBy("value")
+        .agg(F.min(landing.line_position()).alias("first"))
+        .groupBy(F.col("first.file_name").alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("firsts"))
+    )
+    joined = per_file.join(firsts, "file_name", "left")
+    return joined.select(
+        "file_name",
+        "arrived_at",
+        "lines",
+        "valid",
+        "rejected",
+        *landing.REJECT_REASONS,
+        (F.col("valid") - F.coalesce(F.col("firsts"), F.lit(0))).alias("redelivered"),
     )
 
 

@@ -17,9 +17,22 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    A small table stored as one or two Parquet row groups is read by one or
+    two tasks; text-heavy work on it then runs on those tasks alone.  Large
+    tables already have many splits and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
