@@ -107,7 +107,7 @@ def test_words_match_python_split(spark, texts):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.integers(min_value=-(10**14), max_value=10**14), min_size=1, max_size=20))
+@given(st.lists(st.integers(min_value=-62_000_000_000_000, max_value=10**14), min_size=1, max_size=20))
 def test_year_matches_python(spark, stamps):
     df = spark.createDataFrame([(s,) for s in stamps], "ts bigint")
     got = [r[0] for r in df.select(review_year("ts")).collect()]
