@@ -56,6 +56,16 @@ def rating_rows(reviews: DataFrame) -> DataFrame:
     return rows.withColumn("clean_text", strip_punctuation("text"))
 
 
+def train_test_split(df: DataFrame, train: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Keyed, reproducible split into (train, test) frames; see :func:`keyed_bucket`."""
+    share = int(round(train * 100))
+    marked = df.withColumn("__bucket", keyed_bucket(seed))
+    return (
+        marked.filter(F.col("__bucket") < share).drop("__bucket"),
+        marked.filter(F.col("__bucket") >= share).drop("__bucket"),
+    )
+
+
 def token_stages(input_col: str, tokens_col: str = "tokens", filtered_col: str = "filtered_tokens"):
     """Tokenizer (lower case, split at each single white-space character) and
     English stop-word removal (181 words, case ignored)."""
@@ -72,6 +82,14 @@ def tokenize(df: DataFrame, input_col: str, tokens_col: str = "tokens", filtered
     return out
 
 
+def remove_stopwords(df: DataFrame, input_col: str = "tokens", output_col: str = "filtered_tokens", stopwords=None) -> DataFrame:
+    """Drop stop words (default: the 181 English ones), ignoring case; order and repeats kept."""
+    remover = StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=False)
+    if stopwords is not None:
+        remover.setStopWords(list(stopwords))
+    return remover.transform(df)
+
+
 def term_statistics(df: DataFrame, col: str = "filtered_tokens") -> DataFrame:
     """``term, doc_count, total_count`` over the token arrays of ``df``, plus one
     row with a NULL term whose ``doc_count`` is the number of rows.
@@ -158,6 +176,35 @@ def feature_model(
     return PipelineModel(stages)
 
 
+def build_vocabulary(df: DataFrame, col: str = "filtered_tokens", size: int = 262_144, min_df: int = 1) -> Vocabulary:
+    """Alias of :func:`fit_vocabulary`."""
+    return fit_vocabulary(df, col, size, min_df)
+
+
+def count_vectors(df: DataFrame, vocabulary: Vocabulary, input_col: str = "filtered_tokens", output_col: str = "term_counts") -> DataFrame:
+    """Sparse raw term counts over ``vocabulary``; unknown terms are ignored."""
+    return CountVectorizerModel.from_vocabulary(vocabulary.terms, inputCol=input_col, outputCol=output_col).transform(df)
+
+
+def tfidf(df: DataFrame, vocabulary: Vocabulary, input_col: str = "term_counts", output_col: str = "features") -> DataFrame:
+    """Term counts times ln((N + 1) / (df + 1)); no normalisation."""
+    return ElementwiseProduct(scalingVec=Vectors.dense(vocabulary.idf()), inputCol=input_col, outputCol=output_col).transform(df)
+
+
+def index_category(df: DataFrame, col: str, output_col: str | None = None) -> DataFrame:
+    """Category to double index: most frequent 0.0, ties alphabetical; NULL is an error."""
+    from pyspark.ml.feature import StringIndexer
+
+    out = output_col or f"{col}_index"
+    return StringIndexer(inputCol=col, outputCol=out, stringOrderType="frequencyDesc").fit(df).transform(df)
+
+
+def fit_text_pipeline(df: DataFrame, input_col: str = "text", size: int = 262_144, min_df: int = 1, idf: bool = False) -> PipelineModel:
+    """Fit tokens, stop words, vocabulary (and IDF weights) as one reusable pipeline."""
+    vocab = fit_vocabulary(tokenize(df, input_col), size=size, min_df=min_df)
+    return feature_model(vocab, input_col, weighted=idf)
+
+
 def sparse_entries(vector_col: str) -> Column:
     """Array of (index, value) structs of a sparse ML vector, without densifying it."""
     v = F.unwrap_udt(F.col(vector_col))

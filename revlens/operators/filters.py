@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def project(df: DataFrame, *cols: str, **derived) -> DataFrame:
+    """Select ``cols`` and add ``derived`` columns (name -> Column)."""
+    out = df.select(*cols) if cols else df
+    return out.withColumns(derived) if derived else out
+
+
 def drop_incomplete(df: DataFrame, cols: Sequence[str] = ("rating", "text", "verified_purchase")) -> DataFrame:
     """Drop rows with a NULL (or, for doubles, NaN) in any listed column."""
     return df.na.drop(how="any", subset=list(cols))

@@ -46,6 +46,46 @@ def yearly_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
+def merge_yearly(left: DataFrame, right: DataFrame, on: str = "year") -> DataFrame:
+    """Full outer join of two yearly tables; a year missing on one side keeps
+    NULLs there.  NULL keys never match, so a NULL year can give two rows."""
+    return left.join(right, on, "full")
+
+
+def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
+    """Repeat the single value of a one-row, one-column ``total`` on every row of
+    ``df`` (a scalar subquery, evaluated once)."""
+    (name,) = total.columns
+    return df.withColumn(name, total.scalar())
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, ``row_count``: all rows of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def sort_report(df: DataFrame, *keys: str) -> DataFrame:
+    """Ascending sort on ``keys``, NULLs first."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (otherwise arbitrary)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def yearly_summary_by_definition(reviews: DataFrame) -> DataFrame:
+    """The yearly summary spelled as its definition: verified counts and rating
+    statistics joined per year, plus the corpus word total.  Three scans; use
+    :func:`yearly_summary` (one scan) in jobs."""
+    from revlens.operators.words import total_word_count
+
+    merged = merge_yearly(
+        verified_by_year(reviews).withColumnRenamed("count", "verified_count"), rating_by_year(reviews)
+    )
+    return attach_total(merged, total_word_count(reviews))
+
+
 def verified_by_year(reviews: DataFrame) -> DataFrame:
     """``year, count``: verified reviews per year; years without any have no row."""
     return reviews.filter(F.col("verified_purchase")).groupBy(review_year("timestamp").alias("year")).count()
@@ -212,6 +252,11 @@ def top_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("reviews").desc(), F.col("user_id").asc()], k)
 
 
+def profile_dataset(df: DataFrame) -> DataFrame:
+    """Alias of :func:`profile_table`."""
+    return profile_table(df)
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """One row: ``row_count, column_count, column_names, schema_text`` of ``df``.
 

@@ -24,3 +24,10 @@ def profile_report_lines(profile: DataFrame) -> DataFrame:
         F.col("schema_text"),
     )
     return profile.select(F.posexplode(lines).alias("pos", "value")).coalesce(1).orderBy("pos").select("value")
+
+
+def dataset_report(df: DataFrame) -> DataFrame:
+    """Report lines profiling ``df``: title, rule, row count, column count, names, schema."""
+    from revlens.operators.reports import profile_table
+
+    return profile_report_lines(profile_table(df))

@@ -89,13 +89,10 @@ def review_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     vocab = features.fit_vocabulary(tokens, size=5000, min_df=5)
     counted = features.feature_model(vocab, "text").transform(rows)
     entries = counted.select(*ROW_KEY, "is_train", F.explode(features.sparse_entries("features")).alias("e"))
-    terms = F.array(*[F.lit(t) for t in vocab.terms])
-    return entries.select(
-        *ROW_KEY,
-        "is_train",
-        F.element_at(terms, F.col("e.index") + F.lit(1)).alias("term"),
-        F.col("e.index").cast("int").alias("term_index"),
-        F.col("e.value").cast("bigint").alias("count"),
+    # The vocabulary has at most 5000 terms: a bounded broadcast.
+    terms = spark.createDataFrame(list(enumerate(vocab.terms)), "term_index int, term string")
+    return entries.join(F.broadcast(terms), F.col("e.index") == F.col("term_index")).select(
+        *ROW_KEY, "is_train", "term", "term_index", F.col("e.value").cast("bigint").alias("count")
     )
 
 

@@ -38,3 +38,9 @@ def parse_word_count_records(lines: DataFrame, value_col: str = "value", keep: t
 def malformed_record_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """One row, ``malformed``: lines that are not a well-formed record."""
     return lines.agg(F.count_if(~F.col(value_col).rlike(RECORD_PATTERN)).alias("malformed"))
+
+
+def read_word_counts(spark, path: str) -> DataFrame:
+    """Read every part file of a saved word-count folder into ``file_name, word, trimmed_word, count``."""
+    lines = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_path"))
+    return parse_word_count_records(lines)
