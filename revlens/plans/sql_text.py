@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference statements of the jobs.
+"""SQL fragments (DuckDB dialect) shared by the SQL statements of the jobs' results.
 
 DuckDB's ``lower`` maps the dotted capital I to a plain ``i`` and never
 produces the final sigma, while Spark (like Python) applies the Unicode
