@@ -1,9 +1,12 @@
 """Data-quality operators: NULL/empty counts, exact copies, repeated
 review keys and rule-failure counts.
 
-Copies are found with one grouped aggregate over all columns: the partial
-aggregate folds copies inside each map task, so a row repeated millions of
-times is a single row per task by the time it is shuffled.
+Copies are found by a row fingerprint: the SHA-256 of the row's JSON form
+(32 bytes), so the shuffles that find copies move fingerprints and a few
+flags instead of whole rows with their review text.  Partial aggregation
+folds copies inside each map task, so a row repeated millions of times is
+one record per task by the time it is shuffled.  With 2^256 fingerprints a
+collision between distinct rows is not a practical concern.
 """
 
 from __future__ import annotations
@@ -55,6 +58,22 @@ def column_null_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(df: DataFrame):
+    """32-byte fingerprint of a whole row: SHA-256 of its JSON form.
+
+    Doubles are normalised first (``x + 0.0`` turns -0.0 into 0.0) so the
+    fingerprint agrees with Spark's grouping equality; NULL fields are
+    omitted by ``to_json`` and the field names keep the encoding unambiguous.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        cols.append(c.alias(field.name))
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
+
+
 def row_copies(df: DataFrame) -> DataFrame:
     """Every distinct row of ``df`` with ``copies``, the number of times it occurs
     (NULL equals NULL, arrays compared element by element)."""
@@ -62,8 +81,17 @@ def row_copies(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Rows that occur more than once, with their number of copies."""
-    return row_copies(df).filter(F.col("copies") > 1)
+    """Rows that occur more than once, with their number of copies.
+
+    Repeated fingerprints are found first (a shuffle of fingerprints only);
+    the rows carrying them are selected with a semi-join, which Spark's
+    runtime Bloom filter can apply before the shuffle, and only those rows
+    are grouped on all columns.
+    """
+    marked = df.withColumn("__fp", row_fingerprint(df))
+    repeated = marked.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).select("__fp")
+    candidates = marked.join(repeated, "__fp", "left_semi").drop("__fp")
+    return row_copies(candidates).filter(F.col("copies") > 1)
 
 
 def repeated_keys(df: DataFrame, keys: tuple[str, ...] = ("user_id", "asin", "timestamp")) -> DataFrame:
@@ -76,7 +104,9 @@ def repeated_keys(df: DataFrame, keys: tuple[str, ...] = ("user_id", "asin", "ti
     keyed = df
     for k in keys:
         keyed = keyed.filter(F.col(k).isNotNull())
-    versions = row_copies(keyed)
+    versions = keyed.groupBy(*keys, row_fingerprint(df).alias("__fp")).agg(
+        F.count(F.lit(1)).alias("copies"), F.max("helpful_vote").alias("helpful_vote")
+    )
     return (
         versions.groupBy(*keys)
         .agg(
@@ -109,26 +139,33 @@ QUALITY_RULES = [
 def quality_report(reviews: DataFrame) -> DataFrame:
     """``rule, failing``: rows breaking each validity rule (all rules always listed).
 
-    Distinct rows are formed first (one shuffle); every rule is then a sum
-    of copy counts over the distinct rows, since copies fail alike.
+    Each row is reduced to its fingerprint and nine rule flags; one shuffle
+    on the fingerprint forms the distinct rows, and a final one-row
+    aggregate sums copy counts per rule (copies fail alike).
     """
-    groups = row_copies(reviews)
-    c = F.col("copies")
     rating, text, ts = F.col("rating"), F.col("text"), F.col("timestamp")
+    flags = {
+        "null_parent_asin": F.col("parent_asin").isNull(),
+        "null_user_id": F.col("user_id").isNull(),
+        "null_rating": rating.isNull(),
+        "rating_out_of_range": _out_of_range(rating),
+        "null_text": text.isNull(),
+        "no_words": text.isNotNull() & (word_count(text) == 0),
+        "null_timestamp": ts.isNull(),
+        "timestamp_before_1996": F.coalesce(ts < F.lit(EARLIEST_REVIEW_MILLIS), F.lit(False)),
+        "null_verified": F.col("verified_purchase").isNull(),
+    }
+    slim = reviews.select(row_fingerprint(reviews).alias("__fp"), *[cond.alias(name) for name, cond in flags.items()])
+    groups = slim.groupBy("__fp").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(name).alias(name) for name in flags]
+    )
+    c = F.col("copies")
 
-    def failing(cond):
-        return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("bigint")
+    def failing(name):
+        return F.coalesce(F.sum(F.when(F.col(name), c)), F.lit(0)).cast("bigint").alias(name)
 
     wide = groups.agg(
-        failing(F.col("parent_asin").isNull()).alias("null_parent_asin"),
-        failing(F.col("user_id").isNull()).alias("null_user_id"),
-        failing(rating.isNull()).alias("null_rating"),
-        failing(_out_of_range(rating)).alias("rating_out_of_range"),
-        failing(text.isNull()).alias("null_text"),
-        failing(text.isNotNull() & (word_count(text) == 0)).alias("no_words"),
-        failing(ts.isNull()).alias("null_timestamp"),
-        failing(ts < F.lit(EARLIEST_REVIEW_MILLIS)).alias("timestamp_before_1996"),
-        failing(F.col("verified_purchase").isNull()).alias("null_verified"),
+        *[failing(name) for name in flags],
         (F.coalesce(F.sum(c), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_row"),
     )
     return wide.selectExpr(_stack([(r, [r]) for r in QUALITY_RULES], "rule", ["failing"]))

@@ -28,8 +28,8 @@ def landed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Redelivered lines of a file = its valid lines minus those holding the
     first arrival position of their value.  The first positions come from
-    one grouped ``min`` per value, counted per file: two aggregates and a
-    join of two per-file tables, no join back to the lines.
+    one grouped ``min`` per value fingerprint, counted per file: two
+    aggregates and a join of two per-file tables, no join back to the lines.
     """
     judged = landing.judge_lines(read_review_lines(spark, base_dir).select(*RAW_LINE_COLUMNS)).drop("__v")
     reason = F.col("reason")
@@ -43,7 +43,7 @@ def landed_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     firsts = (
         judged.filter(reason.isNull())
-        .groupBy("value")
+        .groupBy(landing.value_fingerprint())
         .agg(F.min(landing.line_position()).alias("first"))
         .groupBy(F.col("first.file_name").alias("file_name"))
         .agg(F.count(F.lit(1)).alias("firsts"))
@@ -64,9 +64,8 @@ def kept_records(lines: DataFrame) -> DataFrame:
     """Valid records without redelivered lines (the earliest position of each
     value is kept): the batch form of the streaming ingest's review table."""
     judged = landing.judge_lines(lines.select(*RAW_LINE_COLUMNS))
-    valid = judged.filter(F.col("reason").isNull())
-    first = valid.groupBy("value").agg(F.min(landing.line_position()).alias("__first"))
-    kept = valid.join(first, "value").filter(landing.line_position() == F.col("__first"))
+    valid = judged.filter(F.col("reason").isNull()).select(*RAW_LINE_COLUMNS, "__v")
+    kept = landing.earliest_copies(valid)
     return kept.select("file_name", "line_number", "arrived_at", *landing.review_fields())
 
 
