@@ -33,8 +33,8 @@ def kept_records_stream(
 ) -> DataFrame:
     """Streaming valid review records with redelivered lines removed (state keyed by value)."""
     lines = read_landing_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    judged = landing.judge_lines(lines.dropDuplicates(["value"]))
-    return judged.filter(F.col("reason").isNull()).select("file_name", "line_number", "arrived_at", *landing.review_fields())
+    judged = landing.judge_lines(lines.select("file_name", "arrived_at", "value").dropDuplicates(["value"]))
+    return judged.filter(F.col("reason").isNull()).select("file_name", "arrived_at", *landing.review_fields())
 
 
 def start_changelog_aggregate(

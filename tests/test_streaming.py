@@ -50,7 +50,8 @@ def land(root, files):
     for name, mtime, lines in files:
         path = os.path.join(root, name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
-        with gzip.open(path, "wb") as fh:
+        opener = gzip.open if path.endswith(".gz") else open
+        with opener(path, "wb") as fh:
             fh.write(("\n".join(lines) + "\n").encode())
         os.utime(path, (mtime, mtime))
 
@@ -65,6 +66,17 @@ def lines_frame(spark, files):
     return spark.createDataFrame(rows, "file_name string, line_number bigint, arrived_at timestamp, value string")
 
 
+def stream_frame(spark, files):
+    """Lines in the layout the landing stream delivers, in file order."""
+    import datetime
+
+    rows = []
+    for name, mtime, lines in files:
+        at = datetime.datetime.fromtimestamp(mtime, datetime.timezone.utc)
+        rows += [(name, at, 0, v) for v in lines]
+    return spark.createDataFrame(rows, "file_name string, arrived_at timestamp, split_start long, value string").coalesce(1)
+
+
 def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -89,14 +101,16 @@ def test_stream_ingest_with_restart_matches_batch(spark, scratch_dir):
 
 def test_replayed_batch_is_idempotent(spark, scratch_dir):
     paths = ingest.IngestPaths.under(scratch_dir)
-    batch0 = lines_frame(spark, FILES[:1])
-    batch1 = lines_frame(spark, FILES[1:])
+    batch0 = stream_frame(spark, FILES[:1])
+    batch1 = stream_frame(spark, FILES[1:])
     ingest.process_batch(batch0, 0, paths)
     ingest.process_batch(batch1, 1, paths)
     once = sorted_rows(ingest.read_ingested(spark, paths))
     ingest.process_batch(batch1, 1, paths)
     ingest.process_batch(batch0, 0, paths)
     assert sorted_rows(ingest.read_ingested(spark, paths)) == once
+    expected = batch_ingest.kept_records(lines_frame(spark, FILES))
+    assert sorted(map(repr, once)) == sorted(map(repr, sorted_rows(expected)))
 
 
 def test_running_aggregates_match_batch(spark, scratch_dir):
@@ -126,3 +140,18 @@ def test_daily_counts_drop_late_days(spark, scratch_dir):
     # Days closed by the watermark are final; the newest day is still open.
     assert "2023-09-29" not in days
     assert all(n >= 1 for n in days.values())
+
+
+def test_line_numbers_across_file_splits(spark, scratch_dir):
+    """A large plain file read in many splits keeps its line numbers."""
+    name = "landing/reviews/dt=2023-10-05/big.jsonl"
+    lines = [rec(f"Z{i % 10}", f"U{i}", 1600000000000 + i, 4.0, f"review number {i}") for i in range(400)]
+    land(scratch_dir, [(name, 1696464000, lines)])
+    paths = ingest.IngestPaths.under(os.path.join(scratch_dir, "out"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        ingest.start_review_ingest(spark, os.path.join(scratch_dir, "landing"), paths).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {r["line_number"]: r["user_id"] for r in ingest.read_ingested(spark, paths).collect()}
+    assert got == {i + 1: f"U{i}" for i in range(400)}
