@@ -37,8 +37,18 @@ class FittedTextModel:
         return PipelineModel([*self.features.stages, self.model])
 
 
-def _fit_on(train: DataFrame, estimator, feature_model: PipelineModel, cols: list[str]):
-    prepared = feature_model.transform(train).select("features", *cols).persist(StorageLevel.MEMORY_AND_DISK)
+# Training rows per partition while a solver iterates.  Every iteration is
+# one distributed aggregation, so tiny partitions only add task overhead;
+# large inputs keep their own (larger) partition count.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def _fit_on(train: DataFrame, estimator, feature_model: PipelineModel, cols: list[str], n_rows: int):
+    prepared = feature_model.transform(train).select("features", *cols)
+    wanted = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
+    if wanted < prepared.rdd.getNumPartitions():
+        prepared = prepared.repartition(wanted)
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(prepared)
     finally:
@@ -61,7 +71,10 @@ def fit_sentiment(
     vocab = features.fit_vocabulary(tokens, size=vocab_size, min_df=min_df)
     feats = features.feature_model(vocab, text_col)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param)
-    model = _fit_on(train.withColumn("label", F.col("label").cast("double")), lr, feats, ["label"])
+    n_train = vocab.n_docs if fit_features_on == "train" else None
+    if n_train is None:
+        n_train = train.count()
+    model = _fit_on(train.withColumn("label", F.col("label").cast("double")), lr, feats, ["label"], n_train)
     return FittedTextModel(feats, model, vocab)
 
 
@@ -98,7 +111,8 @@ def fit_rating(
     vocab = features.fit_vocabulary(features.tokenize(basis, text_col), size=vocab_size, min_df=1)
     feats = features.feature_model(vocab, text_col, weighted=True)
     lr = LinearRegression(featuresCol="features", labelCol="rating", maxIter=max_iter, regParam=reg_param)
-    model = _fit_on(train, lr, feats, ["rating"])
+    n_train = vocab.n_docs if fit_features_on == "train" else train.count()
+    model = _fit_on(train, lr, feats, ["rating"], n_train)
     return FittedTextModel(feats, model, vocab)
 
 
