@@ -8,8 +8,8 @@ the state store under the checkpoint; a restart resumes from the last
 committed batch without counting anything twice.
 
 Results are written in update mode as a change log: batch ``n`` writes the
-groups it changed to ``batch_id=n`` (overwritten if the batch is
-replayed).  :func:`read_latest` folds the log to the current value of
+groups it changed to ``batch_id=n`` (kept as it is if an earlier attempt
+of the batch completed it).  :func:`read_latest` folds the log to the current value of
 every group.
 """
 
@@ -26,6 +26,7 @@ from revlens.functions.text import lowercase_words, word_count
 from revlens.functions.time import review_year
 from revlens.sources import landing
 from revlens.streaming.landing import read_landing_stream
+from revlens.streaming.sinks import write_batch_output
 
 
 def kept_records_stream(
@@ -49,7 +50,7 @@ def start_changelog_aggregate(
     counts = stream.groupBy(*keys).agg(*aggs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch_id={batch_id}"))
+        write_batch_output(batch, os.path.join(output_dir, f"batch_id={batch_id}"))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
