@@ -22,9 +22,8 @@ from revlens.functions.text import word_count
 EARLIEST_REVIEW_MILLIS = 820_454_400_000
 
 
-def _stack(pairs: list[tuple[str, str]], name_col: str, value_cols: list[str]) -> str:
+def _stack(pairs: list[tuple[str, list[str]]], name_col: str, value_cols: list[str]) -> str:
     """SQL ``stack`` expression turning one wide row into named rows."""
-    width = 1 + len(value_cols)
     args = ", ".join(f"'{name}', {', '.join(cols)}" for name, cols in pairs)
     return f"stack({len(pairs)}, {args}) AS ({name_col}, {', '.join(value_cols)})"
 

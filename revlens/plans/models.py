@@ -106,7 +106,7 @@ def term_idf_weights(spark: SparkSession, base_dir: str, size: int = 262_144) ->
     return vocab.select("term", "term_index", "doc_count", features.idf_value(n, F.col("doc_count")).alias("idf"))
 
 
-def _scored_sentiment(spark: SparkSession, base_dir: str, fit_features_on: str = "train"):
+def _trained_sentiment(spark: SparkSession, base_dir: str, fit_features_on: str = "train"):
     rows = _sentiment_rows(spark, base_dir)
     fitted = models.fit_sentiment(rows, fit_features_on=fit_features_on)
     return fitted, rows
@@ -114,19 +114,19 @@ def _scored_sentiment(spark: SparkSession, base_dir: str, fit_features_on: str =
 
 def sentiment_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored held-out rows of the sentiment classifier (features fitted on training rows)."""
-    fitted, rows = _scored_sentiment(spark, base_dir)
+    fitted, rows = _trained_sentiment(spark, base_dir)
     return models.flatten_sentiment(models.score_sentiment(fitted, rows.filter(~F.col("is_train"))))
 
 
 def sentiment_classifier_reference_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sentiment classifier with its vocabulary fitted on all eligible rows before the split."""
-    fitted, rows = _scored_sentiment(spark, base_dir, fit_features_on="all")
+    fitted, rows = _trained_sentiment(spark, base_dir, fit_features_on="all")
     return models.flatten_sentiment(models.score_sentiment(fitted, rows.filter(~F.col("is_train"))))
 
 
 def run_sentiment_classifier(spark: SparkSession, base_dir: str, output_dir: str, fit_features_on: str = "train") -> float:
     """Train, write the scored test rows as one CSV file (replacing it) and return the test AUC."""
-    fitted, rows = _scored_sentiment(spark, base_dir, fit_features_on)
+    fitted, rows = _trained_sentiment(spark, base_dir, fit_features_on)
     scored = models.flatten_sentiment(models.score_sentiment(fitted, rows.filter(~F.col("is_train"))))
     write_csv(scored, output_dir, mode="overwrite", single_file=True)
     return metrics.roc_auc(scored).first()["auc"]
@@ -134,14 +134,14 @@ def run_sentiment_classifier(spark: SparkSession, base_dir: str, output_dir: str
 
 def sentiment_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positive-sentiment probability of every eligible review, train and test."""
-    fitted, rows = _scored_sentiment(spark, base_dir)
+    fitted, rows = _trained_sentiment(spark, base_dir)
     scored = models.score_sentiment(fitted, rows)
     return scored.select(*ROW_KEY, "is_train", "label", "probability", "prediction")
 
 
 def sentiment_auc_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out AUC of the sentiment classifier per UTC review year."""
-    fitted, rows = _scored_sentiment(spark, base_dir)
+    fitted, rows = _trained_sentiment(spark, base_dir)
     scored = models.score_sentiment(fitted, rows.filter(~F.col("is_train"))).withColumn("year", review_year("timestamp"))
     auc = metrics.roc_auc(scored, by=["year"])
     return auc.select("year", F.col("rows").alias("test_rows"), "positives", "auc")
@@ -149,14 +149,14 @@ def sentiment_auc_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight of each sentiment vocabulary term, and the intercept (kind 'intercept')."""
-    fitted, _ = _scored_sentiment(spark, base_dir)
+    fitted, _ = _trained_sentiment(spark, base_dir)
     rows = [(k, t, i, w) for k, t, i, _, w in models.weights_table(fitted, weighted=False)]
     return spark.createDataFrame(rows, "kind string, term string, term_index int, weight double")
 
 
 def legacy_sentiment_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Older-layout reviews scored by the classifier trained on current reviews."""
-    fitted, _ = _scored_sentiment(spark, base_dir)
+    fitted, _ = _trained_sentiment(spark, base_dir)
     legacy = read_legacy_reviews(spark, base_dir).filter(
         F.col("reviewText").isNotNull() & F.col("overall").isNotNull()
     )
@@ -167,20 +167,20 @@ def legacy_sentiment_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("asin", "reviewerID", "unixReviewTime", "label", "probability", "prediction")
 
 
-def _scored_rating(spark: SparkSession, base_dir: str, fit_features_on: str = "train"):
+def _trained_rating(spark: SparkSession, base_dir: str, fit_features_on: str = "train"):
     rows = _rating_rows(spark, base_dir)
     return models.fit_rating(rows, fit_features_on=fit_features_on), rows
 
 
 def rating_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out rating predictions of the TF-IDF regression (features fitted on training rows)."""
-    fitted, rows = _scored_rating(spark, base_dir)
+    fitted, rows = _trained_rating(spark, base_dir)
     return models.score_rating(fitted, rows.filter(~F.col("is_train"))).select("rating", "prediction")
 
 
 def rating_regression_reference_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rating regression with vocabulary and IDF fitted on all eligible rows before the split."""
-    fitted, rows = _scored_rating(spark, base_dir, fit_features_on="all")
+    fitted, rows = _trained_rating(spark, base_dir, fit_features_on="all")
     return models.score_rating(fitted, rows.filter(~F.col("is_train"))).select("rating", "prediction")
 
 
@@ -188,7 +188,7 @@ def run_rating_regression(spark: SparkSession, base_dir: str, output_dir: str, f
     """Train, show the verified-flag index, write test predictions as CSV (failing if the
     folder exists) and return the test RMSE."""
     verified_flag_index(spark, base_dir).show()
-    fitted, rows = _scored_rating(spark, base_dir, fit_features_on)
+    fitted, rows = _trained_rating(spark, base_dir, fit_features_on)
     scored = models.score_rating(fitted, rows.filter(~F.col("is_train"))).select("rating", "prediction")
     write_csv(scored, output_dir, mode="errorifexists")
     return metrics.rmse(scored).first()["rmse"]
@@ -196,6 +196,6 @@ def run_rating_regression(spark: SparkSession, base_dir: str, output_dir: str, f
 
 def rating_model_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight of each TF-IDF term of the rating regression with its IDF, and the intercept."""
-    fitted, _ = _scored_rating(spark, base_dir)
+    fitted, _ = _trained_rating(spark, base_dir)
     rows = models.weights_table(fitted, weighted=True)
     return spark.createDataFrame(rows, "kind string, term string, term_index int, idf double, weight double")

@@ -8,9 +8,6 @@ import gzip
 import json
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from revlens.plans import ingest as batch_ingest
 from revlens.streaming import aggregates, ingest
 
