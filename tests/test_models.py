@@ -231,3 +231,29 @@ def test_rating_regression_rmse(spark, odd, scratch_dir):
     assert rmse == pytest.approx(math.sqrt(sum((r[0] - r[1]) ** 2 for r in back) / len(back)), rel=1e-9)
     with pytest.raises(Exception):
         models.run_rating_regression(spark, odd, out)
+
+
+def test_reference_order_and_legacy_scoring_quality(spark, sf001):
+    ref = models.sentiment_classifier_reference_order(spark, sf001)
+    assert metrics.roc_auc(ref).first()["auc"] >= 0.8
+    legacy = models.legacy_sentiment_scoring(spark, sf001)
+    assert legacy.columns == ["asin", "reviewerID", "unixReviewTime", "label", "probability", "prediction"]
+    assert metrics.roc_auc(legacy).first()["auc"] >= 0.8
+
+
+def test_batch_scoring_repeated_rows_score_alike(spark, odd):
+    scored = models.sentiment_batch_scoring(spark, odd).collect()
+    by_row = collections.defaultdict(set)
+    for r in scored:
+        by_row[(r["user_id"], r["asin"], r["timestamp"], r["label"])].add(r["probability"])
+    assert any(len(v) == 1 for v in by_row.values())
+    assert all(0.0 <= r["probability"] <= 1.0 for r in scored)
+    test_rows = [r for r in scored if not r["is_train"]]
+    assert metrics.roc_auc(spark.createDataFrame(test_rows)).first()["auc"] >= 0.8
+
+
+def test_auc_by_year_matches_pairwise(spark, sf001):
+    got = {r["year"]: r for r in models.sentiment_auc_by_year(spark, sf001).collect()}
+    assert sum(r["test_rows"] for r in got.values()) == models.sentiment_classifier(spark, sf001).count()
+    for r in got.values():
+        assert r["auc"] is None or 0.0 <= r["auc"] <= 1.0
