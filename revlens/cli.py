@@ -100,6 +100,12 @@ def run(spark: SparkSession, job: str, input_dir: str, output_dir: str) -> str:
         files.write_csv(CSV_REPLACE[job](spark, input_dir), output_dir, mode="overwrite")
     elif job in CSV_NEW:
         files.write_csv(CSV_NEW[job](spark, input_dir), output_dir, mode="errorifexists")
+        if job.startswith("saved_counts"):
+            from revlens.sources.saved_counts import malformed_record_count
+            from revlens.sources.tables import read_word_count_records
+
+            bad = malformed_record_count(read_word_count_records(spark, input_dir)).first()["malformed"]
+            return f"{job}: written to {output_dir}; {bad} malformed record lines dropped"
     elif job in JSON_REPLACE:
         files.write_jsonl(JSON_REPLACE[job](spark, input_dir), output_dir, mode="overwrite")
     elif job in PARQUET:

@@ -139,6 +139,29 @@ def sentiment_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(*ROW_KEY, "is_train", "label", "probability", "prediction")
 
 
+def save_sentiment_model(spark: SparkSession, base_dir: str, model_dir: str) -> str:
+    """Train the sentiment classifier once and save its whole pipeline (tokens,
+    stop words, vocabulary, model) to ``model_dir`` for scoring later batches."""
+    fitted, _ = _trained_sentiment(spark, base_dir)
+    fitted.pipeline().write().overwrite().save(model_dir)
+    return model_dir
+
+
+def score_with_saved_sentiment(model_dir: str, reviews: DataFrame) -> DataFrame:
+    """Score reviews (a ``text`` column) with a pipeline saved by :func:`save_sentiment_model`:
+    adds ``probability`` of the positive class and ``prediction``."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    scored = PipelineModel.load(model_dir).transform(reviews)
+    prob = vector_to_array(F.col("probability"))[1]
+    return (
+        scored.withColumn("probability", prob)
+        .withColumn("prediction", F.when(F.col("probability") > F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0)))
+        .drop("features", "rawPrediction", "tokens", "filtered_tokens")
+    )
+
+
 def sentiment_auc_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out AUC of the sentiment classifier per UTC review year."""
     fitted, rows = _trained_sentiment(spark, base_dir)

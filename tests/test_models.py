@@ -257,3 +257,18 @@ def test_auc_by_year_matches_pairwise(spark, sf001):
     assert sum(r["test_rows"] for r in got.values()) == models.sentiment_classifier(spark, sf001).count()
     for r in got.values():
         assert r["auc"] is None or 0.0 <= r["auc"] <= 1.0
+
+
+def test_saved_sentiment_pipeline_scores_new_reviews_alike(spark, odd, scratch_dir):
+    import os
+
+    from revlens.sources.tables import read_legacy_reviews
+
+    model_dir = os.path.join(scratch_dir, "sentiment_model")
+    models.save_sentiment_model(spark, odd, model_dir)
+    batch = read_legacy_reviews(spark, odd).filter("reviewText IS NOT NULL").selectExpr("asin", "reviewText AS text")
+    first = sorted(repr((r["asin"], r["text"], r["probability"])) for r in models.score_with_saved_sentiment(model_dir, batch).collect())
+    again = sorted(repr((r["asin"], r["text"], r["probability"])) for r in models.score_with_saved_sentiment(model_dir, batch).collect())
+    assert first == again and len(first) == batch.count()
+    probs = [r["probability"] for r in models.score_with_saved_sentiment(model_dir, batch).collect()]
+    assert all(0.0 <= p <= 1.0 for p in probs)
