@@ -97,6 +97,19 @@ def flatten_sentiment(scored: DataFrame) -> DataFrame:
     )
 
 
+def flatten_predictions(scored: DataFrame) -> DataFrame:
+    """Alias of :func:`flatten_sentiment`."""
+    return flatten_sentiment(scored)
+
+
+def score(fitted: FittedTextModel, rows: DataFrame) -> DataFrame:
+    """Score rows with either fitted model (classifier: probability and prediction;
+    regression: the unclipped prediction)."""
+    if isinstance(fitted.model, LogisticRegressionModel):
+        return score_sentiment(fitted, rows)
+    return score_rating(fitted, rows)
+
+
 def fit_rating(
     rows: DataFrame,
     text_col: str = "clean_text",

@@ -33,3 +33,22 @@ def top_words(counts: DataFrame, k: int = 100, word_col: str = "word", count_col
 def total_word_count(df: DataFrame, col: str = "text") -> DataFrame:
     """One row: ``total_word_count``, the number of words over all rows."""
     return df.agg(F.coalesce(F.sum(word_count(col)), F.lit(0)).cast("bigint").alias("total_word_count"))
+
+
+def corpus_word_count(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``word, count`` over raw text lines, whatever they hold (JSON syntax included)."""
+    return word_frequencies(lines, col)
+
+
+def corpus_top_words(records: DataFrame, k: int = 100, merge: bool = False) -> DataFrame:
+    """``Word, Count``: the k largest saved word-count records after trimming.
+
+    ``records`` has ``word, trimmed_word, count``.  Without ``merge`` records
+    that trim to the same word stay separate rows (ties: trimmed word, then
+    untrimmed word); with ``merge`` their counts are added first.
+    """
+    if merge:
+        merged = records.groupBy(F.col("trimmed_word").alias("Word")).agg(F.sum("count").cast("bigint").alias("Count"))
+        return top_k(merged, [F.col("Count").desc(), F.col("Word").asc()], k)
+    ranked = top_k(records, [F.col("count").desc(), F.col("trimmed_word").asc(), F.col("word").asc()], k)
+    return ranked.select(F.col("trimmed_word").alias("Word"), F.col("count").alias("Count"))

@@ -34,8 +34,7 @@ SELECT file_name, word, trim(word, '''", ') AS trimmed_word, count FROM ({_PARSE
 
 def _top_records(records: DataFrame, k: int) -> DataFrame:
     """Top k records by count, ties by trimmed word then untrimmed word; columns ``Word, Count``."""
-    ranked = top_k(records, [F.col("count").desc(), F.col("trimmed_word").asc(), F.col("word").asc()], k)
-    return ranked.select(F.col("trimmed_word").alias("Word"), F.col("count").alias("Count"))
+    return words.corpus_top_words(records, k)
 
 
 def saved_counts_top_words(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
@@ -51,10 +50,7 @@ ORDER BY Count DESC, Word ASC, word ASC LIMIT 100
 
 def saved_counts_top_words_merged(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent trimmed words, records that trim alike added together."""
-    merged = saved_word_counts(spark, base_dir).groupBy(F.col("trimmed_word").alias("Word")).agg(
-        F.sum("count").cast("bigint").alias("Count")
-    )
-    return top_k(merged, [F.col("Count").desc(), F.col("Word").asc()], k)
+    return words.corpus_top_words(saved_word_counts(spark, base_dir), k, merge=True)
 
 
 SAVED_COUNTS_TOP_WORDS_MERGED_SQL = f"""
