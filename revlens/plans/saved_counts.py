@@ -4,11 +4,9 @@ word count (saved as tuple records) and the top-100 reports built on it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.functions.text import trim_token
 from revlens.operators import words
-from revlens.operators.topk import top_k
 from revlens.plans.sql_text import words_sql
 from revlens.sources.saved_counts import parse_word_count_records
 from revlens.sources.tables import read_review_lines, read_word_count_records
