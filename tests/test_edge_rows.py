@@ -113,3 +113,14 @@ def test_year_matches_python(spark, stamps):
     got = [r[0] for r in df.select(review_year("ts")).collect()]
     epoch = datetime.datetime(1970, 1, 1)
     assert got == [(epoch + datetime.timedelta(milliseconds=s)).year for s in stamps]
+
+
+def test_sql_word_count_function(spark, edge):
+    from revlens.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    edge.createOrReplaceTempView("edge_reviews")
+    got = {r["id"]: r["n"] for r in spark.sql("SELECT id, word_count(text) AS n FROM edge_reviews").collect()}
+    assert got == {1: 4, 2: 4, 3: 0, 4: 0, 5: 2, 6: 2, 7: 2, 8: 4, 9: 0, 10: 1}
+    # U+3000 separates words; U+200B (zero-width space) does not.
+    assert spark.sql("SELECT word_count(' a\\u3000b c\\u200bd ') AS n").first()["n"] == 3
