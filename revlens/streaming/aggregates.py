@@ -1,7 +1,7 @@
 """Running aggregates over landing review files, kept in streaming state.
 
 The stream reads the landed lines, keeps the valid records, and removes
-redelivered lines with ``dropDuplicates`` on the line value.  Any copy of
+redelivered lines with ``dropDuplicates`` on the line's fingerprint.  Any copy of
 a value carries the same review fields, so which copy survives does not
 change an aggregate.  The grouped aggregate keeps its running values in
 the state store under the checkpoint; a restart resumes from the last
@@ -32,9 +32,14 @@ from revlens.streaming.sinks import write_batch_output
 def kept_records_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming valid review records with redelivered lines removed (state keyed by value)."""
+    """Streaming valid review records with redelivered lines removed.
+
+    The de-duplication state is keyed by the 32-byte SHA-256 of each line,
+    not by the line itself, so it stays small however long the lines are.
+    """
     lines = read_landing_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    judged = landing.judge_lines(lines.select("file_name", "arrived_at", "value").dropDuplicates(["value"]))
+    fingerprinted = lines.select("file_name", "arrived_at", "value", landing.value_fingerprint().alias("__fp"))
+    judged = landing.judge_lines(fingerprinted.dropDuplicates(["__fp"]).drop("__fp"))
     return judged.filter(F.col("reason").isNull()).select("file_name", "arrived_at", *landing.review_fields())
 
 
