@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of review tables and write its result.
 
     python -m revlens.cli JOB --input TABLES_DIR --output OUT_DIR
+    python -m revlens.cli STREAM_JOB --input LANDING_DIR --output PIPELINE_DIR [--once]
 
 Each job is written with its own sink: CSV with a header for reports,
 JSON lines for extracts, Python tuple literals for the raw word count,
@@ -90,12 +91,43 @@ SPECIAL = [
 ]
 
 
+STREAMS = ["stream_ingest", "stream_yearly_summary", "stream_word_frequencies", "stream_product_counts", "stream_daily_counts"]
+
+
 def job_names() -> list[str]:
-    return sorted([*CSV_REPLACE, *CSV_NEW, *JSON_REPLACE, *PARQUET, *SPECIAL])
+    return sorted([*CSV_REPLACE, *CSV_NEW, *JSON_REPLACE, *PARQUET, *SPECIAL, *STREAMS])
+
+
+def start_stream(spark: SparkSession, job: str, landing_dir: str, pipeline_dir: str, once: bool = True):
+    """Start a streaming job over ``landing_dir``; outputs and checkpoints live under ``pipeline_dir``."""
+    import os
+
+    from revlens.streaming import aggregates, ingest
+
+    if job == "stream_ingest":
+        paths = ingest.IngestPaths.under(pipeline_dir, five_star=True)
+        return ingest.start_review_ingest(spark, landing_dir, paths, available_now=once, processing_time="1 minute")
+    starters = {
+        "stream_yearly_summary": aggregates.start_yearly_summary,
+        "stream_word_frequencies": aggregates.start_word_frequencies,
+        "stream_product_counts": aggregates.start_product_counts,
+        "stream_daily_counts": aggregates.start_daily_counts,
+    }
+    stream = aggregates.kept_records_stream(spark, landing_dir)
+    out = os.path.join(pipeline_dir, job)
+    return starters[job](stream, out, os.path.join(pipeline_dir, "_checkpoints", job), available_now=once)
 
 
 def run(spark: SparkSession, job: str, input_dir: str, output_dir: str) -> str:
-    """Run ``job`` and write its result under ``output_dir``; returns a one-line summary."""
+    """Run ``job`` and write its result under ``output_dir``; returns a one-line summary.
+
+    Streaming jobs read landed files from ``input_dir``, process the files
+    present and stop (see :func:`start_stream` for continuous runs).
+    """
+    if job in STREAMS:
+        query = start_stream(spark, job, input_dir, output_dir, once=True)
+        query.awaitTermination()
+        return f"{job}: processed the landed files into {output_dir}"
     if job in CSV_REPLACE:
         files.write_csv(CSV_REPLACE[job](spark, input_dir), output_dir, mode="overwrite")
     elif job in CSV_NEW:
@@ -135,8 +167,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("--input", required=True, help="folder holding the <table>.parquet review tables")
     parser.add_argument("--output", required=True, help="output folder of the job")
+    parser.add_argument("--once", action="store_true", help="streaming jobs: process the files present, then stop")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"revlens-{args.job}").getOrCreate()
+    if args.job in STREAMS:
+        query = start_stream(spark, args.job, args.input, args.output, once=args.once)
+        query.awaitTermination()
+        print(f"{args.job}: stopped after batch {query.lastProgress['batchId'] if query.lastProgress else 'none'}")
+        return 0
     print(run(spark, args.job, args.input, args.output))
     return 0
 

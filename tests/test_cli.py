@@ -42,3 +42,25 @@ def test_sentiment_single_csv(spark, sf001, scratch_dir):
     assert len(parts) == 1
     back = read_csv(spark, out)
     assert back.columns == ["text", "rating", "verified_purchase", "label", "words", "probability", "prediction"]
+
+
+def test_stream_ingest_from_the_command_line(spark, scratch_dir):
+    import gzip
+    import json
+
+    from revlens.streaming import ingest
+
+    # Made-up landed review lines: two valid records, one redelivery, one bad line.
+    good = json.dumps({"asin": "Z1", "user_id": "U1", "timestamp": 1600000000000, "rating": 5.0, "text": "fine"})
+    other = json.dumps({"asin": "Z2", "user_id": "U2", "timestamp": 1600000000001, "rating": 1.0, "text": "bad"})
+    path = os.path.join(scratch_dir, "landing", "reviews", "dt=2023-10-01", "batch-a.jsonl.gz")
+    os.makedirs(os.path.dirname(path))
+    with gzip.open(path, "wt") as fh:
+        fh.write("\n".join([good, other, good, "{oops"]) + "\n")
+    out = os.path.join(scratch_dir, "pipeline")
+    cli.run(spark, "stream_ingest", os.path.join(scratch_dir, "landing"), out)
+    paths = ingest.IngestPaths.under(out, five_star=True)
+    assert sorted((r["asin"], r["line_number"]) for r in ingest.read_ingested(spark, paths).collect()) == [("Z1", 1), ("Z2", 2)]
+    assert [r["reason"] for r in ingest.read_quarantine(spark, paths).collect()] == ["not_object"]
+    assert [r["asin"] for r in ingest.read_five_star(spark, paths).collect()] == ["Z1"]
+    cli.run(spark, "stream_yearly_summary", os.path.join(scratch_dir, "landing"), out)
