@@ -36,8 +36,9 @@ def roc_auc(
     totals = local.groupBy("__pid", *by).agg(F.sum("__neg").alias("__part_neg"))
     earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__offset", F.coalesce(F.sum("__part_neg").over(earlier), F.lit(0))).drop("__part_neg")
-    # offsets has one row per (partition, group): small and bounded by the partition count.
-    joined = local.join(F.broadcast(offsets), ["__pid", *by])
+    # offsets has at most (partitions + groups) rows, since each range partition
+    # covers a contiguous run of groups; Spark broadcasts it when it is small.
+    joined = local.join(offsets, ["__pid", *by])
     wins = F.col("__pos") * (F.col("__offset") + F.col("__below") + F.col("__neg") * F.lit(0.5))
     agg = joined.groupBy(*by).agg(
         F.sum(F.col("__pos") + F.col("__neg")).cast("bigint").alias("rows"),
