@@ -41,9 +41,22 @@ def profile_json_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     sorted by code point.
     """
     value = F.col(value_col)
-    non_blank = value.rlike(WORD_PATTERN)
-    fields = F.from_json(value, "map<string,variant>")
-    is_object = fields.isNotNull() & value.rlike(OBJECT_SHAPE) & F.try_parse_json(value).isNotNull()
+    # Parse once per line: the parsed forms come out of a one-row generator,
+    # so the optimizer cannot copy the parse into each of their uses.
+    parsed = lines.select(
+        value.alias("__line"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json(value, "map<string,variant>").alias("__fields"),
+                    F.try_parse_json(value).isNotNull().alias("__parses"),
+                )
+            )
+        ),
+    )
+    line, fields = F.col("__line"), F.col("__fields")
+    non_blank = line.rlike(WORD_PATTERN)
+    is_object = fields.isNotNull() & line.rlike(OBJECT_SHAPE) & F.col("__parses")
     marker = F.struct(
         F.lit(None).cast("string").alias("key"),
         F.lit(None).cast("variant").alias("val"),
@@ -56,7 +69,7 @@ def profile_json_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
             e["key"].alias("key"), e["value"].alias("val"), F.lit(False).alias("non_blank"), F.lit(False).alias("corrupt")
         ),
     )
-    rows = lines.select(F.inline(F.concat(F.array(marker), F.coalesce(entries, F.array()))))
+    rows = parsed.select(F.inline(F.concat(F.array(marker), F.coalesce(entries, F.array()))))
     per_field = rows.groupBy("key").agg(
         F.count_if(F.col("non_blank")).alias("lines"),
         F.max(F.col("corrupt")).alias("corrupt"),
