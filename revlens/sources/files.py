@@ -71,15 +71,38 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).text(path)
 
 
+# Characters Python's repr() escapes: Unicode categories Cc, Cf, Cs, Co, Cn,
+# Zl, Zp and Zs (the plain space excepted).
+NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}[\p{Zs}&&[^ ]]]"
+
+
+def _escape_non_printable(text):
+    """Replace non-printable characters by ``\\xNN``, ``\\uNNNN`` or ``\\UNNNNNNNN``,
+    as ``repr`` does; words without such characters are left alone."""
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+    def escape(c):
+        code = F.ascii(c)
+        spelled = (
+            F.when(code < 0x100, F.format_string("\\x%02x", code))
+            .when(code < 0x10000, F.format_string("\\u%04x", code))
+            .otherwise(F.format_string("\\U%08x", code))
+        )
+        return F.when(c.rlike(NON_PRINTABLE), spelled).otherwise(c)
+
+    return F.when(text.rlike(NON_PRINTABLE), F.array_join(F.transform(chars, escape), "")).otherwise(text)
+
+
 def python_tuple_literal(word: str = "word", count: str = "count"):
     """Column rendering ``(word, count)`` as a Python tuple literal such as ``('the', 12)``.
 
-    The word is quoted the way Python's ``repr`` quotes a string of printable
-    characters: single quotes, or double quotes when the word holds a single
-    quote and no double quote; backslashes and the enclosing quote are escaped.
+    The word is spelled as Python's ``repr`` spells a string: single quotes,
+    or double quotes when the word holds a single quote and no double quote;
+    backslashes and the enclosing quote are escaped, and non-printable
+    characters become ``\\x``, ``\\u`` or ``\\U`` escapes.
     """
     w = F.col(word)
-    escaped_bs = F.replace(w, F.lit("\\"), F.lit("\\\\"))
+    escaped_bs = _escape_non_printable(F.replace(w, F.lit("\\"), F.lit("\\\\")))
     use_double = w.contains("'") & ~w.contains('"')
     single = F.concat(F.lit("'"), F.replace(escaped_bs, F.lit("'"), F.lit("\\'")), F.lit("'"))
     double = F.concat(F.lit('"'), escaped_bs, F.lit('"'))

@@ -63,3 +63,16 @@ def test_tuple_records_round_trip(spark, scratch_dir):
     assert sorted((r["word"], r["count"]) for r in back.collect()) == sorted(rows)
     with pytest.raises(Exception):
         write_tuple_records(df, out)
+
+
+def test_tuple_literals_match_python_repr(spark):
+    """Made-up words with control, format, private-use and unassigned characters."""
+    from revlens.sources.files import python_tuple_literal
+
+    words = ["the", "\x01x", "a\x7fb", "zero\u200bwidth", "soft\xadhyphen", "caf\xe9", "\U0001f44d", "it's",
+             'say "hi"', "back\\slash", "it's \"both\"", "tag\U000e0001", "pua\ue000", "gap\u0378", "nel\x85",
+             "ta\x00b", "line\u2028sep"]
+    rows = [(w, i) for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows, "word string, count bigint")
+    got = [r[0] for r in df.select(python_tuple_literal()).collect()]
+    assert got == [repr((w, i)) for w, i in rows]
