@@ -95,6 +95,7 @@ STREAMS = ["stream_ingest", "stream_yearly_summary", "stream_word_frequencies",
 
 
 def job_names() -> list[str]:
+    """Every job the command line can run."""
     return sorted([*CSV_REPLACE, *CSV_NEW, *JSON_REPLACE, *PARQUET, *SPECIAL, *STREAMS])
 
 
@@ -163,6 +164,7 @@ def run(spark: SparkSession, job: str, input_dir: str, output_dir: str) -> str:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job in a new or existing session and print its summary."""
     parser = argparse.ArgumentParser(prog="revlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("--input", required=True, help="folder holding the <table>.parquet review tables")

@@ -76,6 +76,7 @@ def token_stages(input_col: str, tokens_col: str = "tokens", filtered_col: str =
 
 
 def tokenize(df: DataFrame, input_col: str, tokens_col: str = "tokens", filtered_col: str = "filtered_tokens") -> DataFrame:
+    """Add model tokens and stop-word-free tokens of ``input_col``."""
     out = df
     for stage in token_stages(input_col, tokens_col, filtered_col):
         out = stage.transform(out)
@@ -133,6 +134,7 @@ class Vocabulary:
     n_docs: int
 
     def idf(self) -> list[float]:
+        """ln((N + 1) / (df + 1)) per term, in index order."""
         return [math.log((self.n_docs + 1) / (d + 1)) for d in self.doc_counts]
 
 

@@ -141,6 +141,7 @@ def top_product_trends(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 
 def image_count(col: str = "images"):
+    """Number of attachments of a review; 0 for a NULL array."""
     return F.coalesce(F.size(F.col(col)), F.lit(0))
 
 

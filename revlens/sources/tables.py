@@ -36,16 +36,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``reviews`` table (current layout)."""
     return read_table(spark, base_dir, REVIEWS)
 
 
 def read_review_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``review_lines`` table (raw landed JSON lines)."""
     return read_table(spark, base_dir, REVIEW_LINES)
 
 
 def read_legacy_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``legacy_reviews`` table (older layout)."""
     return read_table(spark, base_dir, LEGACY_REVIEWS)
 
 
 def read_word_count_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``word_count_records`` table (saved tuple-literal lines)."""
     return read_table(spark, base_dir, WORD_COUNT_RECORDS)

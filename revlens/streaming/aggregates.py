@@ -72,6 +72,7 @@ def read_latest(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> Da
 
 
 def yearly_summary_aggs() -> list[Column]:
+    """Running per-year sums from which the yearly summary is read."""
     return [
         F.count_if(F.col("verified_purchase")).alias("verified"),
         F.sum("rating").alias("rating_sum"),
