@@ -29,7 +29,9 @@ def roc_auc(
     per_score = scored.groupBy(*by, F.col(score_col).alias("__s")).agg(
         F.count_if(label == F.lit(1)).alias("__pos"), F.count_if(label != F.lit(1)).alias("__neg")
     )
-    n = partitions or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # One range per core by default: enough to spread the distinct scores of a
+    # hot group over every task without creating many near-empty tasks.
+    n = partitions or scored.sparkSession.sparkContext.defaultParallelism
     ranged = per_score.repartitionByRange(n, *by, "__s").withColumn("__pid", F.spark_partition_id())
     within = Window.partitionBy("__pid", *by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__below", F.coalesce(F.sum("__neg").over(within), F.lit(0)))
