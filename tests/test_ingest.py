@@ -134,7 +134,8 @@ def test_landed_file_summary(spark, odd):
         assert got[f]["valid"] + got[f]["rejected"] == got[f]["lines"]
 
 
-def test_late_arrivals(spark, odd):
+@pytest.mark.parametrize("days", [30, 5])
+def test_late_arrivals(spark, odd, days):
     exp = collections.defaultdict(lambda: {"records": 0, "no_time": 0, "late": 0, "max": None})
     for r in load_lines(odd):
         reason, obj = judge(r["value"])
@@ -148,9 +149,9 @@ def test_late_arrivals(spark, odd):
             continue
         arrived = int(r["arrived_at"].timestamp() * 1000)
         late = arrived - ts
-        e["late"] += late > 30 * 86400000
+        e["late"] += late > days * 86400000
         e["max"] = late if e["max"] is None else max(e["max"], late)
-    got = {r["file_name"]: r for r in ingest.late_review_arrivals(spark, odd).collect()}
+    got = {r["file_name"]: r for r in ingest.late_review_arrivals(spark, odd, days=days).collect()}
     for f, e in exp.items():
         g = got[f]
         assert (g["records"], g["no_time"], g["late"]) == (e["records"], e["no_time"], e["late"])
