@@ -148,7 +148,7 @@ class BytePairCoder:
         for start in range(0, len(ids), QUERY_IDS):
             part = np.ascontiguousarray(ids[start : start + QUERY_IDS], dtype=np.int32)
             self.db.register("ids", pa.table({"pos": np.arange(len(part), dtype=np.int32), "token": part}))
-            decoded.append((self.db.execute(DECODE_SQL).fetchone()[0] or "").encode("latin-1"))
+            decoded.append((self.db.execute(DECODE_SQL).fetchall()[0][0] or "").encode("latin-1"))
             self.db.unregister("ids")
         return b"".join(decoded)
 

@@ -121,3 +121,15 @@ def mix(documents: DataFrame, weights=WEIGHTS, most: float = 3.0, block_tokens:
     return laid_out.join(
         shard_quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard"))
     ).select("doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken"))
+
+
+def mixed_documents(documents: DataFrame, weights=WEIGHTS, most: float = 3.0) -> DataFrame:
+    """The documents as the mix takes them: whole, and repeated as often as it takes them.
+
+    A document that lies across the end of a shard's last block counts as taken
+    if at least half of it is.
+    """
+    shares = mix(documents, weights, most).groupBy("doc_id").agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
+    times = shares.select(F.col("doc_id").alias("_id"), F.round(F.try_divide("_taken", "_size")).cast("int").alias("_times")).where("_times > 0")
+    repeated = documents.join(times, F.col("doc_id") == F.col("_id")).withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return repeated.select(*documents.columns)

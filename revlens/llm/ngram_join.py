@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.components import component_roots
@@ -242,3 +242,11 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall
         "copy_key", "copy_of", F.coalesce("root", "copy_of").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
     return sketched.select("doc_id", "copy_key").join(described, "copy_key").select("doc_id", "class_id", "copy_of", "links")
+
+
+def one_of_each(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """One document of each class of similar ones: that with the smallest doc_id."""
+    kept = similar_documents(documents, threshold, recall).where("doc_id = class_id").select("doc_id").distinct()
+    again = Window.partitionBy("doc_id").orderBy("doc_id")
+    left = documents.join(kept, "doc_id", "left_semi").withColumn("_again", F.row_number().over(again))
+    return left.where("_again = 1").select(*documents.columns)

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ LANDMARKS = 256
 #: A text is called toxic from this probability on.
 CUT = 0.3
 
+#: Texts judged at a time.
+SLICE_ROWS = 1000
+
 #: Subsequences: how far the three letters may spread, and the weight of each further letter.
 SPREAD = 5
 DECAY = 0.6
@@ -144,27 +148,45 @@ def fit_probability(machine: WordMachine, margins: np.ndarray, toxic: np.ndarray
     return WordMachine(machine.weights, machine.bias, float(line[0]), float(line[1]))
 
 
+def judge(texts: list[str | None], machine: WordMachine) -> tuple[np.ndarray, list[str]]:
+    """(margin, word) of the worst word of each text."""
+    words = [set((t or "").lower().split()) or {""} for t in texts]
+    distinct = list(set().union(*words))
+    margin = dict(zip(distinct, machine.margins(distinct).tolist()))
+    worst = [max(w, key=lambda word: (margin[word], word)) for w in words]
+    return np.array([margin[w] for w in worst]), worst
+
+
 def worst_words(texts: DataFrame, machine: WordMachine, text: str = "text") -> DataFrame:
-    """Add ``margin``, ``score`` and ``worst_word`` of each whole text to its other columns."""
+    """``margin``, ``score`` and ``worst_word`` of each whole text, beside its other columns."""
     shared = texts.sparkSession.sparkContext.broadcast(machine)
     kept = [c for c in texts.columns if c not in (text, "margin", "score", "worst_word")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shared.value
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                rows = batch.iloc[start : start + 1000]
-                words = [set((t or "").lower().split()) or {""} for t in rows[text]]
-                distinct = list(set().union(*words))
-                margin = dict(zip(distinct, own.margins(distinct).tolist()))
-                worst = [max(w, key=lambda word: (margin[word], word)) for w in words]
-                found = np.array([margin[w] for w in worst])
-                yield rows[kept].assign(margin=found, score=own.probability(found), worst_word=worst)
+            for start in range(0, len(batch), SLICE_ROWS):
+                rows = batch.iloc[start : start + SLICE_ROWS]
+                margin, worst = judge(rows[text].tolist(), shared.value)
+                yield rows[kept].assign(margin=margin, score=shared.value.probability(margin), worst_word=worst)
 
     fields = ", ".join(f"`{name}` {kind}" for name, kind in texts.dtypes if name in kept)
     return texts.select(*kept, text).mapInPandas(run, f"{fields}, margin double, score double, worst_word string")
 
 
+def without_toxic(texts: DataFrame, machine: WordMachine, text: str = "text", cut: float = CUT) -> DataFrame:
+    """The rows whose text scores below ``cut``, with all their columns."""
+    shared = texts.sparkSession.sparkContext.broadcast(machine)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                margin, _ = judge(rows.column(text).to_pylist(), shared.value)
+                yield rows.filter(pa.array(shared.value.probability(margin) < cut))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> WordMachine:
     """Train on rows of ``text`` and ``toxic`` (0 or 1).
 
@@ -210,10 +232,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def learn_from_labels(documents: DataFrame, labels: DataFrame) -> WordMachine:
+    """Train on the labelled documents that aren't held out."""
+    learned = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    return learn(documents.select("doc_id", "text").join(learned, "doc_id"))
+
+
 def document_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score, predicted and worst_word of every document."""
-    learned = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    machine = learn(documents.select("doc_id", "text").join(learned, "doc_id"))
-    return worst_words(documents.select("doc_id", "text"), machine).select(
-        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"), "worst_word"
-    )
+    scored = worst_words(documents.select("doc_id", "text"), learn_from_labels(documents, labels))
+    kept_back = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
+    return scored.select("doc_id", kept_back.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"), "worst_word")
