@@ -234,7 +234,7 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall
     )
     meet = lambda df: df.repartition(*MEETING).sortWithinPartitions(*MEETING)
     needed = meet(members).mapInPandas(_needed, members.schema)
-    sets = first.select(F.col("doc_id").alias("node"), "grams")
+    sets = sketched.select(F.col("doc_id").alias("node"), "grams")
     found = stored(meet(needed.join(sets, "node")).mapInPandas(_verified(threshold), "node long, root long, links long"))
     roots = component_roots(found.select("node", "root")).withColumnRenamed("node", "copy_of")
     links = found.groupBy(F.col("node").alias("copy_of")).agg(F.sum("links").alias("links"))
