@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.tables import stored
+
 #: Labelled documents that the machine is trained on: a hashed sample of about this size.
 TRAINING_DOCUMENTS = 20_000
 #: Words of each kind that the machine is trained on, and landmarks among them.
@@ -109,10 +111,15 @@ def train_machine(words: list[str], toxic: np.ndarray, strength: float = 1e-3) -
     pick = lambda rows, count: random.permutation(rows)[:count]
     marks = np.append(pick(np.flatnonzero(toxic), LANDMARKS // 2), pick(np.flatnonzero(~toxic), LANDMARKS // 2))
     features, weights = subsequences(words)
-    maps = np.zeros((len(marks), LETTERS**3), dtype=np.float32)
+    # Landmarks have few of all subsequences; those get columns, and column 0 stands for the rest.
+    used = np.unique(features[marks])
+    column = np.zeros(LETTERS**3, dtype=np.int32)
+    column[used] = np.arange(1, len(used) + 1)
+    maps = np.zeros((len(marks), len(used) + 1), dtype=np.float32)
     for row, mark in enumerate(marks):
-        np.add.at(maps[row], features[mark], weights[mark])
-    kernel = np.column_stack([(one[features] * weights).sum(axis=1) for one in maps]).astype(np.float64)
+        np.add.at(maps[row], column[features[mark]], weights[mark])
+    places = column[features]
+    kernel = np.column_stack([(one[places] * weights).sum(axis=1) for one in maps]).astype(np.float64)
     values, vectors = np.linalg.eigh((kernel[marks] + kernel[marks].T) / 2)
     good = values > 1e-4
     whiten = vectors[:, good] / np.sqrt(values[good])
@@ -130,7 +137,9 @@ def train_machine(words: list[str], toxic: np.ndarray, strength: float = 1e-3) -
         if np.allclose(update, solution, atol=1e-8):
             break
         solution = update
-    return WordMachine(((whiten @ solution[:-1]) @ maps).astype(np.float32), float(solution[-1]))
+    folded = np.zeros(LETTERS**3, dtype=np.float32)
+    folded[used] = ((whiten @ solution[:-1]) @ maps)[1:]
+    return WordMachine(folded, float(solution[-1]))
 
 
 def fit_probability(machine: WordMachine, margins: np.ndarray, toxic: np.ndarray) -> WordMachine:
@@ -187,18 +196,14 @@ def without_toxic(texts: DataFrame, machine: WordMachine, text: str = "text", cu
     return texts.mapInArrow(run, texts.schema)
 
 
-def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> WordMachine:
-    """Train on rows of ``text`` and ``toxic`` (0 or 1).
+def learn(labelled: DataFrame) -> WordMachine:
+    """Train on rows of ``text`` and ``toxic`` (0 or 1); of equal texts one counts.
 
-    At most about ``documents`` rows are used, chosen by the hash of their text;
-    of equal texts one is used.  What reaches the driver is bounded by
-    ``TRAINING_WORDS`` and by the size of the sample.
+    The caller bounds the number of rows.  What reaches the driver is bounded by
+    it and by ``TRAINING_WORDS``.
     """
     rows = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
-    count = rows.count()
-    part = min(1.0, documents / max(count, 1))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = rows.where(place < part * 1_000_000).select(F.xxhash64("text").alias("id"), "text", (F.col("toxic") > 0).alias("toxic"))
+    sample = stored(rows.select(F.xxhash64("text").alias("id"), "text", (F.col("toxic") > 0).alias("toxic")))
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+")))
     spoken = sample.select("id", "toxic", word.alias("word")).where(F.length("word").between(3, WINDOW)).distinct()
     stats = spoken.groupBy("word").agg(F.count_if("toxic").alias("toxic_texts"), F.count_if(~F.col("toxic")).alias("clean_texts"))
@@ -232,10 +237,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def learn_from_labels(documents: DataFrame, labels: DataFrame) -> WordMachine:
-    """Train on the labelled documents that aren't held out."""
-    learned = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return learn(documents.select("doc_id", "text").join(learned, "doc_id"))
+def learn_from_labels(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> WordMachine:
+    """Train on labelled documents that aren't held out: all, or a sample of about ``most`` by the hash of their ids."""
+    usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    share = int(1_000_000 * min(1.0, most / max(usable.count(), 1)))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    # Bounded by `most`, so that the documents' texts needn't be shuffled.
+    return learn(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def document_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
