@@ -23,6 +23,6 @@ def register_sql_functions(spark: SparkSession) -> None:
     spaces = _sql_literal(" " * len(WHITESPACE_CHARACTERS))
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION word_count(text STRING) RETURNS BIGINT RETURN "
-        f"CAST(coalesce(size(filter(split(translate(text, {_sql_literal(WHITESPACE_CHARACTERS)}, {spaces}), ' ', -1), "
+        f"CAST(coalesce(array_size(filter(split(translate(text, {_sql_literal(WHITESPACE_CHARACTERS)}, {spaces}), ' ', -1), "
         "w -> w != '')), 0) AS BIGINT)"
     )

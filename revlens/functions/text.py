@@ -46,7 +46,7 @@ def _split_words(text: Column) -> Column:
 
 def word_count(text: Column | str) -> Column:
     """Number of words in ``text``; 0 for NULL, empty or blank text."""
-    return F.coalesce(F.size(_split_words(_col(text))), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(_split_words(_col(text))), F.lit(0)).cast("bigint")
 
 
 def lowercase_words(text: Column | str) -> Column:

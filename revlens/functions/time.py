@@ -19,6 +19,11 @@ def epoch_day(millis: Column | str) -> Column:
     return ((m - F.pmod(m, F.lit(MILLIS_PER_DAY))) / F.lit(MILLIS_PER_DAY)).try_cast("int")
 
 
+def review_month(millis: Column | str) -> Column:
+    """UTC calendar month (1 to 12) of an epoch-millisecond instant; NULL stays NULL."""
+    return F.month(F.date_from_unix_date(epoch_day(millis))).cast("int")
+
+
 def review_year(millis: Column | str) -> Column:
     """UTC calendar year of an epoch-millisecond instant; NULL stays NULL."""
     return F.year(F.date_from_unix_date(epoch_day(millis))).cast("int")

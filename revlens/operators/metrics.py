@@ -3,9 +3,9 @@
 ``roc_auc`` is the exact area under the ROC curve: the probability that a
 random positive outscores a random negative, ties counting one half.  Rows
 are first folded to one row per distinct score (so repeated scores never
-crowd a task), range-partitioned by score, and the running count of
-negatives below each score is a per-partition running sum plus the totals
-of the earlier partitions (a table of partitions x groups rows).
+crowd a task) and dealt to fixed score buckets.  The running count of
+negatives below each score is a running sum inside its bucket plus the totals
+of the lower buckets.
 """
 
 from __future__ import annotations
@@ -21,26 +21,29 @@ def roc_auc(
     label_col: str = "label",
     score_col: str = "probability",
     by: Sequence[str] = (),
-    partitions: int | None = None,
+    buckets: int = 1000,
 ) -> DataFrame:
-    """``*by, rows, positives, auc`` (auc NULL when a group lacks either class)."""
+    """``*by, rows, positives, auc`` (auc NULL when a group lacks either class).
+
+    NULL is a group like any other.  ``buckets`` is the number of buckets for
+    scores between 0 and 1; a row's bucket depends on its score alone.
+    """
     by = list(by)
     label = F.col(label_col)
     per_score = scored.groupBy(*by, F.col(score_col).alias("__s")).agg(
         F.count_if(label == F.lit(1)).alias("__pos"), F.count_if(label != F.lit(1)).alias("__neg")
     )
-    # One range per core by default: enough to spread the distinct scores of a
-    # hot group over every task without creating many near-empty tasks.
-    n = partitions or scored.sparkSession.sparkContext.defaultParallelism
-    ranged = per_score.repartitionByRange(n, *by, "__s").withColumn("__pid", F.spark_partition_id())
-    within = Window.partitionBy("__pid", *by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("__below", F.coalesce(F.sum("__neg").over(within), F.lit(0)))
-    totals = local.groupBy("__pid", *by).agg(F.sum("__neg").alias("__part_neg"))
-    earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__part_neg").over(earlier), F.lit(0))).drop("__part_neg")
-    # offsets has at most (partitions + groups) rows, since each range partition
-    # covers a contiguous run of groups; Spark broadcasts it when it is small.
-    joined = local.join(offsets, ["__pid", *by])
+    local = per_score.withColumn("__bucket", F.floor(F.col("__s") * buckets))
+    below = Window.partitionBy("__bucket", *by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = local.withColumn("__below", F.coalesce(F.sum("__neg").over(below), F.lit(0)))
+    totals = local.groupBy("__bucket", *by).agg(F.sum("__neg").alias("__bucket_neg"))
+    lower = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(c).alias(f"__o_{c}") for c in ["__bucket", *by]],
+        F.coalesce(F.sum("__bucket_neg").over(lower), F.lit(0)).alias("__offset"),
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in ["__bucket", *by]]
+    joined = ranked.join(offsets, same)
     wins = F.col("__pos") * (F.col("__offset") + F.col("__below") + F.col("__neg") * F.lit(0.5))
     agg = joined.groupBy(*by).agg(
         F.sum(F.col("__pos") + F.col("__neg")).cast("bigint").alias("rows"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import WORD_PATTERN
-from revlens.sources.landing import OBJECT_SHAPE
+from revlens.sources.landing import OBJECT_SHAPE, is_one_value, parse_line
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -49,7 +49,7 @@ def profile_json_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
             F.array(
                 F.struct(
                     F.from_json(value, "map<string,variant>").alias("__fields"),
-                    F.try_parse_json(value).isNotNull().alias("__parses"),
+                    is_one_value(parse_line(value)).alias("__parses"),
                 )
             )
         ),

@@ -80,17 +80,8 @@ def row_copies(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Rows that occur more than once, with their number of copies.
-
-    Repeated fingerprints are found first (a shuffle of fingerprints only);
-    the rows carrying them are selected with a semi-join, which Spark's
-    runtime Bloom filter can apply before the shuffle, and only those rows
-    are grouped on all columns.
-    """
-    marked = df.withColumn("__fp", row_fingerprint(df))
-    repeated = marked.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).select("__fp")
-    candidates = marked.join(repeated, "__fp", "left_semi").drop("__fp")
-    return row_copies(candidates).filter(F.col("copies") > 1)
+    """Rows that occur more than once, with their number of copies: one scan and one shuffle."""
+    return row_copies(df).filter(F.col("copies") > 1)
 
 
 def repeated_keys(df: DataFrame, keys: tuple[str, ...] = ("user_id", "asin", "timestamp")) -> DataFrame:

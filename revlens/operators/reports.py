@@ -8,11 +8,11 @@ one year holding most reviews) are combined before they move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import word_count
-from revlens.functions.time import review_year
+from revlens.functions.time import review_month, review_year
 from revlens.operators.topk import top_k
 
 
@@ -29,20 +29,29 @@ def yearly_summary(reviews: DataFrame) -> DataFrame:
     year.  The corpus-wide word total is then summed over the few yearly
     rows and repeated on each.
     """
-    per_year = reviews.groupBy(review_year("timestamp").alias("year")).agg(
+    return _period_summary(reviews, {"year": review_year("timestamp")})
+
+
+def monthly_summary(reviews: DataFrame) -> DataFrame:
+    """The yearly summary for each ``year, month``."""
+    return _period_summary(reviews, {"year": review_year("timestamp"), "month": review_month("timestamp")})
+
+
+def _period_summary(reviews: DataFrame, period: dict[str, Column]) -> DataFrame:
+    per_period = reviews.groupBy(*[c.alias(name) for name, c in period.items()]).agg(
         F.nullif(F.count_if(F.col("verified_purchase")), F.lit(0)).cast("bigint").alias("verified_count"),
         F.avg("rating").alias("avg_rating"),
         F.count("rating").alias("rating_count"),
-        F.sum(word_count("text")).alias("year_words"),
+        F.sum(word_count("text")).alias("period_words"),
     )
-    # One row per year: a global window over a few dozen rows.
+    # One row per period: a global window over a few hundred rows.
     everything = Window.partitionBy()
-    return per_year.select(
-        "year",
+    return per_period.select(
+        *period,
         "verified_count",
         "avg_rating",
         "rating_count",
-        F.sum("year_words").over(everything).cast("bigint").alias("total_word_count"),
+        F.sum("period_words").over(everything).cast("bigint").alias("total_word_count"),
     )
 
 
@@ -69,9 +78,12 @@ def sort_report(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
-def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows, in ``order_by`` order when given (otherwise arbitrary)."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
+PREVIEW_ORDER = ("asin", "helpful_vote", "parent_asin", "rating", "text", "title", "user_id", "verified_purchase")
+
+
+def preview(reviews: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` reviews, newest first, ties by the other columns; NULL last everywhere."""
+    return reviews.orderBy(F.col("timestamp").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in PREVIEW_ORDER]).limit(n)
 
 
 def yearly_summary_by_definition(reviews: DataFrame) -> DataFrame:
@@ -142,7 +154,7 @@ def top_product_trends(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 def image_count(col: str = "images"):
     """Number of attachments of a review; 0 for a NULL array."""
-    return F.coalesce(F.size(F.col(col)), F.lit(0))
+    return F.coalesce(F.array_size(F.col(col)), F.lit(0))
 
 
 def product_summary(reviews: DataFrame) -> DataFrame:
@@ -207,7 +219,7 @@ def yearly_word_totals(reviews: DataFrame) -> DataFrame:
 def image_reviews_by_year(reviews: DataFrame) -> DataFrame:
     """``year, reviews, with_images, attachments, videos, image_share``."""
     n = image_count()
-    videos = F.coalesce(F.size(F.filter("images", lambda x: x["attachment_type"] == F.lit("VIDEO"))), F.lit(0))
+    videos = F.coalesce(F.array_size(F.filter("images", lambda x: x["attachment_type"] == F.lit("VIDEO"))), F.lit(0))
     return (
         reviews.groupBy(review_year("timestamp").alias("year"))
         .agg(
@@ -270,3 +282,43 @@ def profile_table(df: DataFrame) -> DataFrame:
         F.array(*[F.lit(n) for n in names]).alias("column_names"),
         F.lit(df.schema.simpleString()).alias("schema_text"),
     )
+
+
+def rating_trend_breaks(reviews: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Products whose mean rating moved by more than ``threshold`` from one calendar year to the next.
+
+    The window runs over the yearly rows of a product, not over its reviews.
+    """
+    rated = reviews.filter(
+        F.col("parent_asin").isNotNull() & F.col("timestamp").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating")
+    )
+    yearly = rated.groupBy("parent_asin", review_year("timestamp").alias("year")).agg(
+        F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("rating_count")
+    )
+    earlier = Window.partitionBy("parent_asin").orderBy("year")
+    compared = yearly.withColumns(
+        {f"previous_{c}": F.lag(c).over(earlier) for c in ("year", "avg_rating", "rating_count")}
+    ).withColumn("change", F.col("avg_rating") - F.col("previous_avg_rating"))
+    broken = (F.col("previous_year") == F.col("year") - 1) & (F.abs("change") > F.lit(threshold + 1e-9))
+    return compared.filter(broken).select(
+        "parent_asin", "year", "previous_avg_rating", "avg_rating", "change", "previous_rating_count", "rating_count"
+    )
+
+
+def cohort_retention(reviews: DataFrame) -> DataFrame:
+    """How many reviewers of each starting year wrote in each later year.
+
+    Reviewer and year pairs are made distinct first; the windows then run over
+    a reviewer's years and over the few cohort rows.
+    """
+    active = (
+        reviews.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("user_id", review_year("timestamp").alias("year"))
+        .distinct()
+        .withColumn("cohort_year", F.min("year").over(Window.partitionBy("user_id")))
+    )
+    counts = active.groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("reviewers"))
+    size = F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("reviewers"))).over(Window.partitionBy("cohort_year"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_year", "year", "cohort_size", "reviewers", (F.col("reviewers") / F.col("cohort_size")).alias("retention")
+    )

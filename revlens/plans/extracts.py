@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import reports
+from revlens.functions.time import epoch_day
+from revlens.operators import layouts, reports
 from revlens.operators.filters import filter_reviews
 from revlens.plans.sql_text import word_count_sql, year_sql
 from revlens.schema import REVIEW_COLUMNS
 from revlens.sources.legacy import conform_legacy
-from revlens.sources.tables import read_legacy_reviews, read_reviews
+from revlens.sources.tables import LEGACY_ARCHIVE, LEGACY_REVIEWS, read_legacy_reviews, read_reviews, read_table
 
 
 def five_star_review_extract(
@@ -80,3 +81,29 @@ y AS (
 SELECT year, verified_count, avg_rating, rating_count, (SELECT sum(w) FROM y)::BIGINT AS total_word_count
 FROM y ORDER BY year NULLS FIRST
 """
+
+
+def legacy_review_dedup_across_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews that both layouts hold, by reviewer, product variant and UTC day."""
+    current = read_reviews(spark, base_dir).select(
+        "user_id", "asin", F.date_from_unix_date(epoch_day("timestamp")).alias("review_date"), "rating", "text"
+    )
+    older = [read_table(spark, base_dir, name).select("reviewerID", "asin", "unixReviewTime", "overall", "reviewText") for name in (LEGACY_REVIEWS, LEGACY_ARCHIVE)]
+    legacy = older[0].union(older[1]).select(
+        F.col("reviewerID").alias("user_id"), "asin", F.date_from_unix_date(epoch_day(F.col("unixReviewTime") * 1000)).alias("review_date"),
+        F.col("overall").alias("rating"), F.col("reviewText").alias("text"),
+    )
+    return layouts.held_by_both(current, legacy)
+
+
+LEGACY_REVIEW_DEDUP_ACROSS_LAYOUTS_SQL = """
+WITH c AS (SELECT user_id, asin, epoch_ms(timestamp)::DATE AS review_date, count(*)::BIGINT AS n, list(DISTINCT rating) AS r, list(DISTINCT text) AS t
+           FROM reviews WHERE user_id IS NOT NULL AND asin IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2, 3),
+     o AS (SELECT * FROM (SELECT reviewerID, asin, unixReviewTime, overall, reviewText FROM legacy_reviews
+           UNION ALL SELECT reviewerID, asin, unixReviewTime, overall, reviewText FROM legacy_archive)),
+     l AS (SELECT reviewerID AS user_id, asin, epoch_ms(unixReviewTime * 1000)::DATE AS review_date, count(*)::BIGINT AS n, list(DISTINCT overall) AS r, list(DISTINCT reviewText) AS t
+           FROM o WHERE reviewerID IS NOT NULL AND asin IS NOT NULL AND unixReviewTime IS NOT NULL GROUP BY 1, 2, 3)
+SELECT user_id, asin, review_date, c.n AS current_rows, l.n AS legacy_rows,
+       coalesce(list_has_any(c.r, l.r), false) AS same_rating, coalesce(list_has_any(c.t, l.t), false) AS same_text
+FROM c JOIN l USING (user_id, asin, review_date)
+"""

@@ -189,3 +189,59 @@ GROUP BY user_id ORDER BY reviews DESC, user_id ASC LIMIT 10
 def review_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count, column count, column names and schema of the review table."""
     return reports.profile_table(read_reviews(spark, base_dir))
+
+
+def review_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yearly review summary at month grain, for trend charts within a year."""
+    return reports.monthly_summary(read_reviews(spark, base_dir))
+
+
+REVIEW_MONTHLY_SUMMARY_SQL = f"""
+WITH m AS (
+  SELECT {year_sql('timestamp')} AS year, month(epoch_ms(timestamp))::INTEGER AS month,
+         nullif(count(*) FILTER (WHERE verified_purchase), 0)::BIGINT AS verified_count,
+         avg(rating) AS avg_rating, count(rating)::BIGINT AS rating_count, sum({word_count_sql('text')}) AS w
+  FROM reviews GROUP BY 1, 2)
+SELECT year, month, verified_count, avg_rating, rating_count, (SELECT sum(w) FROM m)::BIGINT AS total_word_count FROM m
+"""
+
+
+def product_rating_trend_breaks(spark: SparkSession, base_dir: str, threshold: float = 1.0) -> DataFrame:
+    """Parent products whose mean rating jumped or dropped from one year to the next."""
+    return reports.rating_trend_breaks(read_reviews(spark, base_dir), threshold)
+
+
+PRODUCT_RATING_TREND_BREAKS_SQL = f"""
+WITH y AS (
+  SELECT parent_asin, {year_sql('timestamp')} AS year, avg(rating) AS a, count(*)::BIGINT AS n FROM reviews
+  WHERE parent_asin IS NOT NULL AND timestamp IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) GROUP BY 1, 2)
+SELECT t.parent_asin, t.year, p.a AS previous_avg_rating, t.a AS avg_rating, t.a - p.a AS change,
+       p.n AS previous_rating_count, t.n AS rating_count
+FROM y t JOIN y p ON p.parent_asin = t.parent_asin AND p.year = t.year - 1 WHERE abs(t.a - p.a) > 1.0 + 1e-9
+"""
+
+
+def reviewer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many reviewers who began in a given year still write in later years."""
+    return reports.cohort_retention(read_reviews(spark, base_dir))
+
+
+REVIEWER_COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, {year_sql('timestamp')} AS year FROM reviews WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+     c AS (SELECT user_id, min(year) AS cohort_year FROM a GROUP BY 1),
+     s AS (SELECT cohort_year, count(*)::BIGINT AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_year, year, any_value(s.cohort_size) AS cohort_size, count(*)::BIGINT AS reviewers,
+       count(*) / any_value(s.cohort_size) AS retention
+FROM a JOIN c USING (user_id) JOIN s USING (cohort_year) GROUP BY cohort_year, year
+"""
+
+
+def review_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first few reviews in a fixed order, for a quick look at the table."""
+    return reports.preview(read_reviews(spark, base_dir), n)
+
+
+REVIEW_PREVIEW_SQL = """
+SELECT * FROM reviews ORDER BY timestamp DESC NULLS LAST, asin NULLS LAST, helpful_vote NULLS LAST, parent_asin NULLS LAST,
+  rating NULLS LAST, text NULLS LAST, title NULLS LAST, user_id NULLS LAST, verified_purchase NULLS LAST LIMIT 5
+"""

@@ -10,7 +10,7 @@ from revlens.functions.text import trim_token
 
 # A whole record line: open parenthesis, a quote, the word (longest fit),
 # a quote, comma, one space, ASCII digits, close parenthesis.
-RECORD_PATTERN = r"""(?s)^\(['"](.*)['"], ([0-9]+)\)$"""
+RECORD_PATTERN = r"""(?s)^\(['"](.*)['"], ([0-9]+)\)\z"""
 # Escape pairs undone in the word, read left to right: \\ and \'.
 ESCAPE_PAIR = r"""\\([\\'])"""
 
@@ -36,8 +36,9 @@ def parse_word_count_records(lines: DataFrame, value_col: str = "value", keep: t
 
 
 def malformed_record_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """One row, ``malformed``: lines that are not a well-formed record."""
-    return lines.agg(F.count_if(~F.col(value_col).rlike(RECORD_PATTERN)).alias("malformed"))
+    """One row, ``malformed``: lines that are not a well-formed record, too large counts among them."""
+    count = F.regexp_extract(value_col, RECORD_PATTERN, 2).try_cast("bigint")
+    return lines.agg(F.count_if(count.isNull()).alias("malformed"))
 
 
 def read_word_counts(spark, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 REVIEWS = "reviews"
 REVIEW_LINES = "review_lines"
 LEGACY_REVIEWS = "legacy_reviews"
+LEGACY_ARCHIVE = "legacy_archive"
 WORD_COUNT_RECORDS = "word_count_records"
 
 

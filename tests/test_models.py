@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 
+from revlens.functions.time import review_year
 from revlens.operators import features, metrics
 from revlens.plans import models
 from tests.oracle import assert_matches_sql
@@ -193,7 +194,7 @@ def test_auc_by_group_matches_pairwise(spark):
     rows = [(rng.choice(["a", "b", "c"]), rng.randint(0, 1), round(rng.random(), 2)) for _ in range(3000)]
     rows += [("d", 1, 0.5), ("d", 1, 0.7)]
     df = spark.createDataFrame(rows, "g string, label int, probability double").repartition(5)
-    got = {r["g"]: r for r in metrics.roc_auc(df, by=["g"], partitions=6).collect()}
+    got = {r["g"]: r for r in metrics.roc_auc(df, by=["g"], buckets=6).collect()}
     for g in "abcd":
         pairs = [(y, s) for gg, y, s in rows if gg == g]
         exp = brute_auc(pairs)
@@ -254,9 +255,15 @@ def test_batch_scoring_repeated_rows_score_alike(spark, odd):
 
 def test_auc_by_year_matches_pairwise(spark, sf001):
     got = {r["year"]: r for r in models.sentiment_auc_by_year(spark, sf001).collect()}
-    assert sum(r["test_rows"] for r in got.values()) == models.sentiment_classifier(spark, sf001).count()
-    for r in got.values():
-        assert r["auc"] is None or 0.0 <= r["auc"] <= 1.0
+    scores = collections.defaultdict(lambda: ([], []))
+    scored = models.sentiment_batch_scoring(spark, sf001).filter("NOT is_train")
+    for r in scored.select(review_year("timestamp"), "label", "probability").collect():
+        scores[r[0]][r[1]].append(r[2])
+    assert set(got) == set(scores)
+    for year, (negatives, positives) in scores.items():
+        assert got[year]["test_rows"] == len(negatives) + len(positives)
+        pairs = [(p > n) + (p == n) / 2 for p in positives for n in negatives]
+        assert got[year]["auc"] == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
 
 
 def test_saved_sentiment_pipeline_scores_new_reviews_alike(spark, odd, scratch_dir):

@@ -11,6 +11,7 @@ CASES = [
     (extracts.five_star_review_extract, extracts.FIVE_STAR_REVIEW_EXTRACT_SQL, False),
     (extracts.legacy_five_star_extract, extracts.LEGACY_FIVE_STAR_EXTRACT_SQL, False),
     (extracts.legacy_review_conform, extracts.LEGACY_REVIEW_CONFORM_SQL, False),
+    (extracts.legacy_review_dedup_across_layouts, extracts.LEGACY_REVIEW_DEDUP_ACROSS_LAYOUTS_SQL, False),
     (extracts.combined_yearly_summary, extracts.COMBINED_YEARLY_SUMMARY_SQL, True),
 ]
 

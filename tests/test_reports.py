@@ -17,6 +17,10 @@ CASES = [
     (reports.helpful_votes_by_rating, reports.HELPFUL_VOTES_BY_RATING_SQL, False),
     (reports.reviewer_activity, reports.REVIEWER_ACTIVITY_SQL, False),
     (reports.top_reviewers, reports.TOP_REVIEWERS_SQL, True),
+    (reports.review_monthly_summary, reports.REVIEW_MONTHLY_SUMMARY_SQL, False),
+    (reports.product_rating_trend_breaks, reports.PRODUCT_RATING_TREND_BREAKS_SQL, False),
+    (reports.reviewer_cohort_retention, reports.REVIEWER_COHORT_RETENTION_SQL, False),
+    (reports.review_preview, reports.REVIEW_PREVIEW_SQL, True),
     (words.review_word_frequencies, words.REVIEW_WORD_FREQUENCIES_SQL, False),
     (words.review_top_words, words.REVIEW_TOP_WORDS_SQL, True),
     (words.top_product_words, words.TOP_PRODUCT_WORDS_SQL, True),
