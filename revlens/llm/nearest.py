@@ -25,20 +25,29 @@ from pyspark.sql import functions as F
 #: Projected dimensions (even), and the confidence at which a search stops.
 DIMENSIONS = 8
 CONFIDENCE = 0.95
-LEAF = 64
+LEAF = 512
 #: Vectors and queries that one task compares.
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 32_768
 BLOCK_QUERIES = 1024
 SEED = 29
 
 
-def chi_square(x: np.ndarray, dimensions: int) -> np.ndarray:
+def chi_square(x: float, dimensions: int) -> float:
     """Cumulative chi-square distribution for an even number of dimensions."""
-    half, term, total = x / 2, np.ones_like(x), np.ones_like(x)
+    half, term, total = x / 2, 1.0, 1.0
     for i in range(1, dimensions // 2):
         term = term * half / i
         total = total + term
-    return 1 - np.exp(-half) * total
+    return 1 - math.exp(-half) * total
+
+
+def chi_square_limit(confidence: float, dimensions: int) -> float:
+    """The value that a chi-square variable stays below with the given probability."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square(middle, dimensions) < confidence else (low, middle)
+    return high
 
 
 def kd_leaves(points: np.ndarray, size: int) -> list[np.ndarray]:
@@ -58,31 +67,41 @@ def kd_leaves(points: np.ndarray, size: int) -> list[np.ndarray]:
 
 def search_block(query_ids, queries, ids, vectors, k: int, top_norm: float) -> Iterator[tuple]:
     """(query, neighbour, inner product) of each query's ``k`` best in one block."""
-    order = np.argsort(ids)
-    ids, vectors = ids[order], vectors[order]
     lift = np.sqrt(np.maximum(0, top_norm**2 - (vectors**2).sum(axis=1)))
     matrix = np.random.default_rng(SEED).standard_normal((vectors.shape[1] + 1, DIMENSIONS))
     points = np.column_stack([vectors, lift]) @ matrix
     leaves = kd_leaves(points, LEAF)
     low = np.array([points[rows].min(axis=0) for rows in leaves])
     high = np.array([points[rows].max(axis=0) for rows in leaves])
+    # Each leaf's rows lie together, so that a leaf is read as one slice.
+    ends = np.cumsum([len(rows) for rows in leaves])
+    starts = np.append(0, ends[:-1])
+    order = np.concatenate(leaves)
+    ids, vectors = ids[order], vectors[order]
+    limit = chi_square_limit(CONFIDENCE, DIMENSIONS)
     norms = np.sqrt((queries**2).sum(axis=1))
     projected = (queries * (top_norm / norms)[:, None]) @ matrix[:-1]
     for query_id, query, norm, point in zip(query_ids, queries, norms, projected):
         gap = (np.maximum(0, np.maximum(low - point, point - high)) ** 2).sum(axis=1)
-        best_ids, best = np.zeros(0, dtype=ids.dtype), np.zeros(0)
-        for leaf in np.argsort(gap, kind="stable"):
-            if len(best) == k:
-                reach = 2 * top_norm**2 - 2 * best[-1] * top_norm / norm
-                if gap[leaf] > 0 and (reach <= 0 or chi_square(gap[leaf] / reach, DIMENSIONS) >= CONFIDENCE):
-                    break
-            rows = leaves[leaf]
+        best_ids, best, worst, reach = np.zeros(0, dtype=ids.dtype), np.zeros(0), -np.inf, np.inf
+        nearest_first = np.argsort(gap, kind="stable")
+        for leaf, distance in zip(nearest_first.tolist(), gap[nearest_first].tolist()):
+            if distance > 0 and distance >= limit * reach:
+                break
+            part = slice(starts[leaf], ends[leaf])
+            rough = vectors[part] @ query
+            rows = starts[leaf] + np.flatnonzero(rough >= worst - 1e-9 * top_norm * norm)
             rows = rows[ids[rows] != query_id]
+            if not len(rows):
+                continue
             # Summed row by row, so that equal vectors have equal scores wherever they lie.
             best = np.append(best, (vectors[rows] * query).sum(axis=1))
             best_ids = np.append(best_ids, ids[rows])
             kept = np.lexsort((best_ids, -best))[:k]
             best, best_ids = best[kept], best_ids[kept]
+            if len(best) == k:
+                worst = best[-1]
+                reach = max(0.0, 2 * top_norm**2 - 2 * worst * top_norm / norm)
         yield from zip([query_id] * len(best), best_ids, best)
 
 
