@@ -110,10 +110,20 @@ def term_statistics(df: DataFrame, col: str = "filtered_tokens") -> DataFrame:
 
 def vocabulary_table(stats: DataFrame, size: int, min_df: int = 1) -> DataFrame:
     """``term, term_index, doc_count, total_count``: terms in at least ``min_df``
-    rows, the ``size`` with the highest total count, ties by term."""
+    rows, the ``size`` with the highest total count, ties by term.
+
+    ``stats`` is read twice and should be persisted.  The first read finds the
+    total count that a term of the vocabulary has at least, from the number of
+    terms with each count; only terms that reach it are then ranked.
+    """
     kept = stats.filter(F.col("term").isNotNull() & (F.col("doc_count") >= F.lit(min_df)))
     order = [F.col("total_count").desc(), F.col("term").asc()]
-    top = kept.orderBy(*order).limit(size)
+    # One row for each distinct count, a small number even for a huge corpus.
+    higher = Window.orderBy(F.col("total_count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = kept.groupBy("total_count").agg(F.count(F.lit(1)).alias("terms"))
+    reached = counts.filter(F.col("total_count").isNotNull()).withColumn("before", F.coalesce(F.sum("terms").over(higher), F.lit(0)))
+    least = reached.filter(F.col("before") < F.lit(size)).agg(F.min("total_count")).first()[0]
+    top = kept.filter(F.col("total_count") >= F.lit(least or 0)).orderBy(*order).limit(size)
     # At most ``size`` rows, already ordered.
     indexed = top.withColumn("term_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     return indexed.select("term", "term_index", "doc_count", "total_count")

@@ -75,7 +75,8 @@ SELECT flag_text, rows, (row_number() OVER (ORDER BY rows DESC, flag_text) - 1):
 def sentiment_vocabulary(spark: SparkSession, base_dir: str, size: int = 5000, min_df: int = 5) -> DataFrame:
     """The sentiment vocabulary from training rows: frequent non-stop-word tokens."""
     train = features.tokenize(_sentiment_rows(spark, base_dir).filter(F.col("is_train")), "text")
-    vocab = features.vocabulary_table(features.term_statistics(train), size, min_df)
+    # The result reads the persisted statistics, so they stay until Spark evicts them.
+    vocab = features.vocabulary_table(features.term_statistics(train).persist(), size, min_df)
     if vocab.isEmpty():
         raise features.EmptyVocabularyError(f"no training term occurs in at least {min_df} rows")
     return vocab
@@ -99,7 +100,8 @@ def review_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def term_idf_weights(spark: SparkSession, base_dir: str, size: int = 262_144) -> DataFrame:
     """Document frequency and IDF weight of every rating-model term (training rows)."""
     train = features.tokenize(_rating_rows(spark, base_dir).filter(F.col("is_train")), "clean_text")
-    stats = features.term_statistics(train)
+    # The result reads the persisted statistics, so they stay until Spark evicts them.
+    stats = features.term_statistics(train).persist()
     n_docs = stats.filter(F.col("term").isNull()).select("doc_count").first()
     n = int(n_docs[0]) if n_docs else 0
     vocab = features.vocabulary_table(stats, size, 1)
