@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from revlens.operators.reports_text import profile_report_lines
-from revlens.plans import approx, extracts, ingest, models, quality, reports, saved_counts, words
+from revlens.plans import approx, cleaning, extracts, ingest, models, quality, reports, reviewers, saved_counts, words
 from revlens.sources import files
 
 CSV_REPLACE = {
@@ -53,6 +53,7 @@ PARQUET = {
     "per_product_top_words": words.per_product_top_words,
     "review_word_counts": words.review_word_counts,
     "saved_word_counts": saved_counts.saved_word_counts,
+    "reviewer_product_overlap": reviewers.reviewer_product_overlap,
     "column_null_counts": quality.column_null_counts,
     "duplicate_review_rows": quality.duplicate_review_rows,
     "repeated_review_keys": quality.repeated_review_keys,
@@ -81,6 +82,9 @@ PARQUET = {
     "rating_model_weights": models.rating_model_weights,
 }
 SPECIAL = [
+    "cleaned_reviews",
+    "landed_batch_merge",
+    "product_recommendations",
     "raw_line_word_count",
     "review_file_profile",
     "review_file_ingest",
@@ -147,6 +151,15 @@ def run(spark: SparkSession, job: str, input_dir: str, output_dir: str) -> str:
         files.write_tuple_records(saved_counts.raw_line_word_count(spark, input_dir), output_dir)
     elif job == "review_file_profile":
         files.write_text(profile_report_lines(ingest.review_file_profile(spark, input_dir)), output_dir)
+    elif job == "cleaned_reviews":
+        cleaning.write_cleaned_reviews(spark, input_dir, output_dir)
+    elif job == "landed_batch_merge":
+        changed = ingest.landed_batch_merge(spark, input_dir, store_dir=output_dir)
+        inserted, updated = changed.groupBy().sum("inserted", "updated").first()
+        return f"{job}: {inserted or 0} reviews inserted and {updated or 0} updated in {output_dir}"
+    elif job == "product_recommendations":
+        share = reviewers.run_product_recommendations(spark, input_dir, output_dir)
+        return f"{job}: found {share or 0:.1%} of the products held out"
     elif job == "review_file_ingest":
         ingest.review_file_ingest(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/reviews")
         ingest.review_ingest_rejects(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/quarantine")

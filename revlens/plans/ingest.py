@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.time import MILLIS_PER_DAY
+from revlens.operators import merging
 from revlens.sources import landing
 from revlens.sources.tables import read_review_lines
 
@@ -150,6 +151,18 @@ def merge_latest_versions(table: DataFrame, batch: DataFrame) -> DataFrame:
     return joined.select(*out, versions)
 
 
+def landed_batch_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What each landed file inserts into, updates in or leaves unchanged in the merged review table.
+
+    With ``store_dir`` the files are merged into the table kept there.  Without
+    it the report says what merging them into an empty table would do.
+    """
+    lines = read_review_lines(spark, base_dir)
+    if store_dir is not None:
+        return merging.merge_into_store(lines, store_dir)
+    return merging.merge_report(lines, merging.batch_changes(merging.identified_records(lines)))
+
+
 def review_file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of the landed lines read as one JSON-lines data set without a schema."""
     from revlens.operators.profile import profile_json_lines

@@ -26,6 +26,13 @@ def test_profile_report_lines(spark, sf0001, scratch_dir):
         cli.run(spark, "review_file_profile", sf0001, out)
 
 
+def test_landed_batches_merge_once(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, "merged")
+    first = cli.run(spark, "landed_batch_merge", sf0001, out)
+    assert not first.startswith("landed_batch_merge: 0 ")
+    assert cli.run(spark, "landed_batch_merge", sf0001, out).startswith("landed_batch_merge: 0 reviews inserted and 0 updated")
+
+
 def test_word_count_records_fail_if_exists(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "wc")
     cli.run(spark, "raw_line_word_count", sf0001, out)
