@@ -33,6 +33,8 @@ SLICE_CHARS = 2_000_000
 QUERY_WORDS = 60_000
 QUERY_IDS = 1_000_000
 KNOWN_WORDS = 700_000
+#: Bytes from which a word counts as long: it is cut where no token can join its bytes.
+LONG_WORD = 100
 
 #: Positions are packed below the rank, so that one minimum finds the leftmost pair of lowest rank.
 ENCODE_SQL = """
@@ -65,6 +67,36 @@ with recursive step as (
 select word, string_agg(token, ' ' order by pos) from step where not live group by word
 """
 
+#: The same for long words: a step contracts all pairs of lowest rank, every other one where they
+#: overlap.  In a trained vocabulary a merge never makes a pair of lower rank, so the result is the same.
+ENCODE_LONG_SQL = """
+with recursive step as (
+  select word, pos, token, next_token, true as live from words
+  union all
+  select * from (
+    with pairs as materialized (
+      select s.word, pos, token, merged from step s
+      left join merges m on m.left_token = s.token and m.right_token = s.next_token
+      where s.live),
+    best as materialized (
+      select word, min(merged) as best from pairs group by word),
+    placed as (
+      select pairs.*, best,
+             coalesce(merged = best, false) as fits,
+             row_number() over (partition by word order by pos) as n
+      from pairs join best using (word)),
+    chosen as (
+      select *, fits and (n - coalesce(max(case when not fits then n end) over (partition by word order by pos), 0)) % 2 = 1 as joins
+      from placed),
+    kept as (
+      select word, pos, case when joins then best else token end as token, best is not null as live,
+             coalesce(lag(joins) over (partition by word order by pos), false) as gone
+      from chosen)
+    select word, pos, token, lead(token) over (partition by word order by pos), live from kept where not gone)
+)
+select word, string_agg(token, ' ' order by pos) from step where not live group by word
+"""
+
 DECODE_SQL = "select string_agg(piece, '' order by pos) from ids join vocabulary using (token)"
 
 
@@ -89,6 +121,10 @@ class BytePairCoder:
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)
         self.lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+        # Bytes that stand side by side in some token; between others a word can be cut.
+        self.neighbours = np.zeros((256, 256), dtype=bool)
+        for token in ranks:
+            self.neighbours[list(token[:-1]), list(token[1:])] = True
         self.known: dict[str, str] = {}
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -101,7 +137,7 @@ class BytePairCoder:
         self.db.execute(f"create table {name} as select * from loaded")
         self.db.unregister("loaded")
 
-    def _contract(self, words: list[bytes]) -> Iterator[tuple[int, str]]:
+    def _contract(self, words: list[bytes], query: str = ENCODE_SQL) -> Iterator[tuple[int, str]]:
         """(index, ids joined by blanks) of each non-empty word."""
         size = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         ends = np.cumsum(size)
@@ -112,9 +148,23 @@ class BytePairCoder:
         rows = {"word": np.repeat(np.arange(len(words), dtype=np.int32), size), "pos": pos, "next_pos": next_pos,
                 "token": tokens, "next_token": next_token}
         self.db.register("words", pa.table(rows))
-        yield from self.db.execute(ENCODE_SQL).fetchall()
+        yield from self.db.execute(query).fetchall()
         self.db.unregister("words")
 
+    def _long_word(self, word: bytes) -> str:
+        """The ids of one long word, from the parts between bytes that no token joins."""
+        data = np.frombuffer(word, dtype=np.uint8)
+        cuts = np.flatnonzero(~self.neighbours[data[:-1], data[1:]]) + 1
+        parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+        ids = {}
+        for long in (False, True):
+            new = [part for part in dict.fromkeys(parts) if (len(part) >= LONG_WORD) == long]
+            size = 1 if long else QUERY_WORDS
+            for start in range(0, len(new), size):
+                some = new[start : start + size]
+                ids.update((some[i], found) for i, found in self._contract(some, ENCODE_LONG_SQL if long else ENCODE_SQL))
+        return " ".join([ids[part] for part in parts])
+
     def _learn(self, words: Iterable[str]) -> None:
         """Remember the ids of words: whole tokens by their rank, others contracted from bytes."""
         new = []
@@ -122,6 +172,8 @@ class BytePairCoder:
             raw = word.encode("utf-8", "replace")
             if raw in self.whole:
                 self.known[word] = self.whole[raw]
+            elif len(raw) >= LONG_WORD:
+                self.known[word] = self._long_word(raw)
             else:
                 new.append((word, raw))
         for start in range(0, len(new), QUERY_WORDS):

@@ -33,6 +33,26 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(rows):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_words_without_a_break_equal_tiktoken():
+    """Made-up words of many letters: one repeated, overlapping pairs, mixed case, few letters."""
+    ranks = {a: int(b) for a, b in byte_pairs_lines()}
+    reference = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    random = np.random.default_rng(1)
+    mixed, few = ("".join(random.choice(list(letters), 20_000)) for letters in ("abcdefghijkxyzABCDEFGHIXYZ", "ehinrst"))
+    words = ["b" * 200_001, "thethat" * 5000, mixed, few[:3000], "=" * 999 + "-" * 999, "日本" * 3000]
+    own = byte_pairs.BytePairCoder(default_ranks())
+    for word, ids in zip(words, own.encode(words)):
+        assert ids.tolist() == reference.encode_ordinary(word)
+        assert own.decode(ids) == word.encode()
+
+
+def test_every_token_is_contracted_to_itself_at_once():
+    """Contracting all pairs of lowest rank together relies on this."""
+    tokens = [token for token, _ in byte_pairs_lines()]
+    found = dict(byte_pairs.BytePairCoder(default_ranks())._contract(tokens, byte_pairs.ENCODE_LONG_SQL))
+    assert [found[i] for i in range(len(tokens))] == [rank.decode() for _, rank in byte_pairs_lines()]
+
+
 def byte_pairs_lines():
     import base64
 
