@@ -27,10 +27,10 @@ from pyspark.sql import types as T
 #: How the rank files of byte-level vocabularies cut a text into separately encoded words.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Characters encoded at a time, words and ids given to one DuckDB query, and
+#: Characters encoded at a time, bytes and ids given to one DuckDB query, and
 #: encoded words remembered by a worker.  They bound memory, not the result.
 SLICE_CHARS = 2_000_000
-QUERY_WORDS = 60_000
+QUERY_BYTES = 500_000
 QUERY_IDS = 1_000_000
 KNOWN_WORDS = 700_000
 #: Bytes from which a word counts as long: it is cut where no token can join its bytes.
@@ -123,8 +123,10 @@ class BytePairCoder:
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
         # Bytes that stand side by side in some token; between others a word can be cut.
         self.neighbours = np.zeros((256, 256), dtype=bool)
-        for token in ranks:
-            self.neighbours[list(token[:-1]), list(token[1:])] = True
+        data = np.frombuffer(b"".join(ranks), dtype=np.uint8)
+        inside = np.ones(len(data), dtype=bool)
+        inside[np.cumsum([len(token) for token in ranks]) - 1] = False
+        self.neighbours[data[:-1][inside[:-1]], data[1:][inside[:-1]]] = True
         self.known: dict[str, str] = {}
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -151,35 +153,29 @@ class BytePairCoder:
         yield from self.db.execute(query).fetchall()
         self.db.unregister("words")
 
-    def _long_word(self, word: bytes) -> str:
-        """The ids of one long word, from the parts between bytes that no token joins."""
+    def _parts(self, word: bytes) -> list[bytes]:
+        """A long word cut between bytes that no token joins; its parts are encoded by themselves."""
         data = np.frombuffer(word, dtype=np.uint8)
         cuts = np.flatnonzero(~self.neighbours[data[:-1], data[1:]]) + 1
-        parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
-        ids = {}
-        for long in (False, True):
-            new = [part for part in dict.fromkeys(parts) if (len(part) >= LONG_WORD) == long]
-            size = 1 if long else QUERY_WORDS
-            for start in range(0, len(new), size):
-                some = new[start : start + size]
-                ids.update((some[i], found) for i, found in self._contract(some, ENCODE_LONG_SQL if long else ENCODE_SQL))
-        return " ".join([ids[part] for part in parts])
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def _learn(self, words: Iterable[str]) -> None:
         """Remember the ids of words: whole tokens by their rank, others contracted from bytes."""
-        new = []
+        new = {}
         for word in words:
             raw = word.encode("utf-8", "replace")
             if raw in self.whole:
                 self.known[word] = self.whole[raw]
-            elif len(raw) >= LONG_WORD:
-                self.known[word] = self._long_word(raw)
             else:
-                new.append((word, raw))
-        for start in range(0, len(new), QUERY_WORDS):
-            part = new[start : start + QUERY_WORDS]
-            for index, ids in self._contract([raw for _, raw in part]):
-                self.known[part[index][0]] = ids
+                new[word] = [raw] if len(raw) < LONG_WORD else self._parts(raw)
+        ids, short, long = {}, [], []
+        for part in dict.fromkeys(part for parts in new.values() for part in parts):
+            (short if len(part) < LONG_WORD else long).append(part)
+        for query, parts in ((ENCODE_SQL, short), (ENCODE_LONG_SQL, long)):
+            for start, end in _slices(parts, QUERY_BYTES):
+                some = parts[start:end]
+                ids.update((some[i], found) for i, found in self._contract(some, query))
+        self.known.update({word: " ".join([ids[part] for part in parts]) for word, parts in new.items()})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -223,11 +219,12 @@ def coder(rank_lines: bytes) -> BytePairCoder:
     return BytePairCoder(rank_lines)
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
+def _slices(texts: list, limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Runs of texts that reach ``limit`` characters or bytes with their last one."""
     start = chars = 0
     for end, text in enumerate(texts, 1):
         chars += len(text)
-        if chars >= SLICE_CHARS or end == len(texts):
+        if chars >= limit or end == len(texts):
             yield start, end
             start, chars = end, 0
 
