@@ -136,7 +136,7 @@ def test_daily_counts_drop_late_days(spark, scratch_dir):
     days = {str(r["day"]): r["reviews"] for r in spark.read.parquet(out).collect()}
     # Days closed by the watermark are final; the newest day is still open.
     assert "2023-09-29" not in days
-    assert all(n >= 1 for n in days.values())
+    assert days["2020-09-13"] == 1
 
 
 def test_line_numbers_across_file_splits(spark, scratch_dir):
