@@ -102,6 +102,20 @@ def test_license_statements_with_spans_and_differences(spark):
     assert found[4].differences == ["software -> program"]
 
 
+def test_license_statements_inside_sentences_and_across_lines():
+    # Made-up notices; the last one is wrapped as in a source file's comment.
+    wrapped = ("# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+               "# file, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    cases = [("This project is ", "licensed under the MIT License.", " Enjoy.", "MIT"), ("(c) 2020 Example Ltd, ", "all rights reserved.", "", "all-rights-reserved"),
+             ("", "All Rights Reserved.", "\nMore", "all-rights-reserved"), ("x = 1\n# ", wrapped[2:], "\ny = 2", "MPL-2.0")]
+    for before, notice, after, name in cases:
+        (found,) = licenses.scanner().scan(before + notice + after)
+        assert found[:3] == (len(before), len(before + notice), name) and found[5] == []
+    longer = "Permission to use, copy, modify, and/or distribute this software for any good and peaceful purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    (found,) = licenses.scanner().scan("Note. " + longer)
+    assert found[1] == len("Note. " + longer) and found[2] == "ISC" and found[5] == [" -> good and peaceful"]
+
+
 def test_every_template_is_found_in_itself():
     scanner = licenses.LicenseScanner()
     for name, text in licenses.TEMPLATES:
