@@ -116,6 +116,18 @@ def test_license_statements_inside_sentences_and_across_lines():
     assert found[1] == len("Note. " + longer) and found[2] == "ISC" and found[5] == [" -> good and peaceful"]
 
 
+def test_whole_licenses_are_told_apart_and_changed_clauses_reported():
+    texts = {name: text for name, text in licenses.TEMPLATES if len(text) > 600}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "BSL-1.0", "CC0-1.0", "EPL-1.0", "LGPL-2.1", "Zlib"} <= set(texts)
+    for name, text in texts.items():
+        found = list(licenses.scanner().scan(f"Copyright 2020 Example Ltd\n\n{text}\nWords after."))
+        assert [(f[2], f[5]) for f in found] == [(name, [])]
+    # A made-up change in a clause far behind the opening paragraph.
+    changed = texts["MIT"].replace("all copies or substantial portions", "all paid copies or substantial portions")
+    (found,) = licenses.scanner().scan(changed)
+    assert found[2] == "MIT" and found[5] == [" -> paid"]
+
+
 def test_every_template_is_found_in_itself():
     scanner = licenses.LicenseScanner()
     for name, text in licenses.TEMPLATES:
