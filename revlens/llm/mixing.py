@@ -3,7 +3,8 @@
 Sources share out the blocks of the mix by highest quotients, and then each
 source's blocks are shared out over its shards in the same way.  A shard lays
 its documents out in a seeded order and gives the leading blocks of that stream,
-after as many full passes as its quota holds.
+after as many full passes as its quota holds.  What is above a shard's limit goes to
+the source's other shards.
 
 A text's size is its number of words between ASCII white space; null and blank
 texts have size 0 and are never taken.  The null source is a source of its own.
@@ -88,6 +89,20 @@ def source_targets(sources: DataFrame, weights=WEIGHTS, most: float = 3.0) -> Da
     return levels.withColumn("target", F.least("limit", level * F.col("weight"))).drop("weight", "limit", "level")
 
 
+def within_limits(shards: DataFrame) -> DataFrame:
+    """Add ``quota``: the words ``dealt`` to a shard up to its ``limit``, and its part of what others of its source can't take.
+
+    The shards with the most room take it first.
+    """
+    own = Window.partitionBy("source")
+    room = F.greatest(F.lit(0), F.col("limit") - F.col("dealt"))
+    over = F.sum(F.greatest(F.lit(0), F.col("dealt") - F.col("limit"))).over(own)
+    filled = F.sum("_room").over(own.orderBy(F.desc("_room"), "shard").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_room")
+    more = F.greatest(F.lit(0), F.least("_room", F.col("_over") - F.col("_filled")))
+    spread = shards.withColumn("_room", room).withColumn("_over", over).withColumn("_filled", filled)
+    return spread.withColumn("quota", F.least("dealt", "limit") + more).drop("_room", "_over", "_filled")
+
+
 def mix(documents: DataFrame, weights=WEIGHTS, most: float = 3.0, block_tokens: int = BLOCK_TOKENS, seed: int = SEED) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``taken`` to doc_id and source.
 
@@ -96,11 +111,13 @@ def mix(documents: DataFrame, weights=WEIGHTS, most: float = 3.0, block_tokens:
     """
     sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, weights, most)
-    # The number of shards grows with the square root of the corpus, and so does a shard.
-    total = sized.agg(F.sum("size")).first()[0] or 0
-    shards = 1 + int(total**0.5 / 80)
-    placed = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(shards)).cast("int"))
+    targets = stored(source_targets(sources, weights, most))
+    total = targets.agg(F.sum("source_size")).first()[0] or 0
+    # The number of a source's shards grows with the square root of its size, and so does a shard: each holds many blocks.
+    shards = targets.select(F.col("source").alias("_source"), (1 + F.floor(F.sqrt("source_size") / 80)).alias("_shards"))
+    placed = sized.join(shards, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+        "shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), "_shards").cast("int")
+    ).drop("_source", "_shards")
 
     quotas = apportion(
         targets.withColumn("party", F.col("source")).withColumn("all", F.lit(0))
@@ -109,10 +126,10 @@ def mix(documents: DataFrame, weights=WEIGHTS, most: float = 3.0, block_tokens:
     ).select("source", "source_size", "target", "source_blocks")
     by_shard = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     joined = by_shard.join(quotas.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    shard_quotas = apportion(joined.withColumn("party", F.col("shard")), ["source"], "shard_size", "source_blocks", "shard_blocks").select(
-        F.col("source").alias("_source"), F.col("shard").alias("_shard"), "source_size", "target", "shard_size",
-        F.least(F.col("shard_blocks") * block_tokens, (most * F.col("shard_size")).cast("long")).alias("quota"),
-    )
+    dealt = apportion(joined.withColumn("party", F.col("shard")), ["source"], "shard_size", "source_blocks", "shard_blocks")
+    shard_quotas = within_limits(
+        dealt.withColumn("dealt", F.col("shard_blocks") * block_tokens).withColumn("limit", (most * F.col("shard_size")).cast("long"))
+    ).select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "source_size", "target", "shard_size", "quota")
     stream = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     laid_out = placed.withColumn("start", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     passes = F.coalesce(F.expr("quota div nullif(shard_size, 0)"), F.lit(0))

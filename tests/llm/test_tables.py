@@ -38,6 +38,21 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(df.limit(0)).count() == 0
 
 
+def test_small_sources_reach_their_targets_beside_a_large_one(spark):
+    # A made-up corpus of 50 million words, nearly all of one source.
+    large = spark.range(500).select("id", F.lit("a").alias("source"), F.repeat(F.lit("w "), 100_000).alias("text"))
+    small = spark.range(1000, 1100).select("id", F.lit("b").alias("source"), F.repeat(F.lit("w "), 10).alias("text"))
+    taken = mixing.mix(large.union(small).withColumnRenamed("id", "doc_id")).where("source = 'b'").collect()
+    assert {r.target for r in taken} == {3000.0}
+    assert abs(sum(r.taken for r in taken) - 3000) <= mixing.BLOCK_TOKENS and min(r.taken for r in taken) > 0
+
+
+def test_words_above_a_limit_go_to_other_shards(spark):
+    rows = [("a", 0, 128, 90), ("a", 1, 64, 80), ("a", 2, 64, 100), ("b", 0, 64, 30)]
+    found = mixing.within_limits(spark.createDataFrame(rows, "source string, shard int, dealt long, limit long")).collect()
+    assert {(r.source, r.shard): r.quota for r in found} == {("a", 0): 90, ("a", 1): 66, ("a", 2): 100, ("b", 0): 30}
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 202), (202, 200)]
     roots = {r.node: r.root for r in components.component_roots(spark.createDataFrame(edges, "node long, root long")).collect()}
