@@ -103,20 +103,24 @@ def within_limits(shards: DataFrame) -> DataFrame:
     return spread.withColumn("quota", F.least("dealt", "limit") + more).drop("_room", "_over", "_filled")
 
 
-def mix(documents: DataFrame, weights=WEIGHTS, most: float = 3.0, block_tokens: int = BLOCK_TOKENS, seed: int = SEED) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``taken`` to doc_id and source.
+def mix(
+    documents: DataFrame, weights=WEIGHTS, most: float = 3.0, block_tokens: int = BLOCK_TOKENS, seed: int = SEED, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target`` and ``taken`` to doc_id, source and the columns ``also``.
 
     ``taken`` is how many of the document's words the mix takes, repeats
     counted: at most ``most`` times its size.
     """
-    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), *also))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sources, weights, most))
     total = targets.agg(F.sum("source_size")).first()[0] or 0
     # The number of a source's shards grows with the square root of its size, and so does a shard: each holds many blocks.
     shards = targets.select(F.col("source").alias("_source"), (1 + F.floor(F.sqrt("source_size") / 80)).alias("_shards"))
+    # Documents without an id are told apart by the other columns.
+    place = lambda first, *more: F.xxhash64(F.lit(first), "doc_id", *more, *[F.when(F.col("doc_id").isNull(), F.col(c)) for c in also])
     placed = sized.join(shards, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), "_shards").cast("int")
+        "shard", F.pmod(place(seed, "size"), "_shards").cast("int")
     ).drop("_source", "_shards")
 
     quotas = apportion(
@@ -130,23 +134,25 @@ def mix(documents: DataFrame, weights=WEIGHTS, most: float = 3.0, block_tokens:
     shard_quotas = within_limits(
         dealt.withColumn("dealt", F.col("shard_blocks") * block_tokens).withColumn("limit", (most * F.col("shard_size")).cast("long"))
     ).select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "source_size", "target", "shard_size", "quota")
-    stream = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    stream = Window.partitionBy("source", "shard").orderBy(place(seed + 1), "doc_id", "size", *also)
     laid_out = placed.withColumn("start", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     passes = F.coalesce(F.expr("quota div nullif(shard_size, 0)"), F.lit(0))
     rest = F.col("quota") - passes * F.col("shard_size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
     return laid_out.join(
         shard_quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard"))
-    ).select("doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken"))
+    ).select("doc_id", "source", "size", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken"), *also)
 
 
 def mixed_documents(documents: DataFrame, weights=WEIGHTS, most: float = 3.0) -> DataFrame:
     """The documents as the mix takes them: whole, and repeated as often as it takes them.
 
     A document that lies across the end of a shard's last block counts as taken
-    if at least half of it is.
+    if at least half of it is.  Every row is a document of its own, also where
+    doc_id is null or repeated.
     """
-    shares = mix(documents, weights, most).groupBy("doc_id").agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
-    times = shares.select(F.col("doc_id").alias("_id"), F.round(F.try_divide("_taken", "_size")).cast("int").alias("_times")).where("_times > 0")
-    repeated = documents.join(times, F.col("doc_id") == F.col("_id")).withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()))
+    shares = mix(numbered, weights, most, also=("_row",))
+    times = shares.select("_row", F.round(F.try_divide("taken", "size")).cast("int").alias("_times")).where("_times > 0")
+    repeated = numbered.join(times, "_row").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(*documents.columns)

@@ -12,7 +12,8 @@ written out; large buckets are cut into blocks that meet in separate tasks.
 
 Words are lower-cased and separated by white space.  A text of fewer than five
 words has one n-gram, of all its words.  Null and empty texts have none and are
-copies of each other.  Rows of equal doc_id are taken for one document.
+copies of each other.  Rows of equal doc_id are taken for one document, but not
+by ``one_of_each``.
 """
 
 from __future__ import annotations
@@ -111,8 +112,9 @@ def _sketches(texts: list[str], bands: int, rows: int) -> Iterator[tuple[bytes,
         yield keys[i].tobytes(), grams[cuts[i] : cuts[i + 1]].tobytes(), found[i].view(np.int64)
 
 
-def sketch(documents: DataFrame, bands: int, rows: int) -> DataFrame:
-    """doc_id, copy_key (equal for equal n-gram sets), grams (the set) and bands (their hashes)."""
+def sketch(documents: DataFrame, bands: int, rows: int, also: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, copy_key (equal for equal n-gram sets), grams (the set), bands (their hashes) and the long columns ``also``."""
+    kept = ["doc_id", *also]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -121,9 +123,10 @@ def sketch(documents: DataFrame, bands: int, rows: int) -> DataFrame:
             for part in np.unique(cuts):
                 at = np.flatnonzero(cuts == part)
                 made = list(_sketches([texts[i] for i in at], bands, rows))
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[at].to_numpy(), "copy_key": [m[0] for m in made], "grams": [m[1] for m in made], "bands": [m[2] for m in made]})
+                yield pd.DataFrame({**{c: batch[c].array[at] for c in kept}, "copy_key": [m[0] for m in made], "grams": [m[1] for m in made], "bands": [m[2] for m in made]})
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, copy_key binary, grams binary, bands array<long>")
+    fields = ", ".join(f"{c} long" for c in kept)
+    return documents.select(*[F.col(c).cast("long") for c in kept], "text").mapInPandas(run, f"{fields}, copy_key binary, grams binary, bands array<long>")
 
 
 def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -212,15 +215,15 @@ def _verified(threshold: float):
     return run
 
 
-def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """One row for each document: doc_id, class_id, copy_of and links.
+def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each document: doc_id, class_id, copy_of and links, and the long columns ``also``.
 
     ``copy_of`` is the smallest doc_id with the same n-gram set, ``links`` the
     number of other n-gram sets at the threshold or above, and ``class_id`` the
     smallest doc_id that a chain of links leads to.
     """
     bands, rows = choose_bands(threshold, recall)
-    sketched = stored(sketch(documents, bands, rows))
+    sketched = stored(sketch(documents, bands, rows, also))
     classes = stored(sketched.groupBy("copy_key").agg(F.min("doc_id").alias("copy_of")))
     first = sketched.where(F.length("grams") > 0).join(classes.withColumnRenamed("copy_of", "doc_id"), ["copy_key", "doc_id"], "left_semi")
     placed = first.select(F.col("doc_id").alias("node"), "bands", F.posexplode("bands").alias("band", "bucket"))
@@ -241,12 +244,22 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall
     described = classes.join(roots, "copy_of", "left").join(links, "copy_of", "left").select(
         "copy_key", "copy_of", F.coalesce("root", "copy_of").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
-    return sketched.select("doc_id", "copy_key").join(described, "copy_key").select("doc_id", "class_id", "copy_of", "links")
+    return sketched.select("doc_id", "copy_key", *also).join(described, "copy_key").select("doc_id", "class_id", "copy_of", "links", *also)
 
 
 def one_of_each(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """One document of each class of similar ones: that with the smallest doc_id."""
-    kept = similar_documents(documents, threshold, recall).where("doc_id = class_id").select("doc_id").distinct()
-    again = Window.partitionBy("doc_id").orderBy("doc_id")
-    left = documents.join(kept, "doc_id", "left_semi").withColumn("_again", F.row_number().over(again))
+    """One document of each class of similar ones: that with the smallest doc_id, null last.
+
+    Every row is a document of its own here, whether its doc_id is null, repeated or neither.
+    """
+    # Rows of equal doc_id and text are copies, so these columns lead back to a document of the class.
+    known = ["_none", "_id", "_low", "_high"]
+    number = F.col("doc_id").cast("long")
+    # None of them is null: pandas would turn a column of long numbers with nulls into floats.
+    marks = [number.isNull().cast("long").alias("_none"), F.coalesce(number, F.lit(0)).alias("_id"), F.xxhash64(F.lit(1), "text").alias("_low"), F.xxhash64(F.lit(2), "text").alias("_high")]
+    rows = documents.select(F.monotonically_increasing_id().alias("doc_id"), "text", *marks)
+    classes = similar_documents(rows, threshold, recall, tuple(known)).groupBy("class_id")
+    first = classes.agg(F.min(F.struct(*known)).alias("first")).select("first.*")
+    again = Window.partitionBy(*known).orderBy(F.lit(0))
+    left = documents.select("*", *marks).join(first, known, "left_semi").withColumn("_again", F.row_number().over(again))
     return left.where("_again = 1").select(*documents.columns)

@@ -53,6 +53,16 @@ def test_words_above_a_limit_go_to_other_shards(spark):
     assert {(r.source, r.shard): r.quota for r in found} == {("a", 0): 90, ("a", 1): 66, ("a", 2): 100, ("b", 0): 30}
 
 
+def test_documents_without_an_id_are_kept(spark):
+    # Made-up rows: null ids with different texts, copies of one of them, and an id that two texts share.
+    rows = [(None, "one two three"), (None, "four five six"), (None, "four five six"), (1, "seven eight"), (1, "nine ten"), (2, "one two three"), (3, None), (2**53 + 1, "eleven")]
+    df = spark.createDataFrame([(i, "s", t) for i, t in rows], "doc_id long, source string, text string")
+    kept = collections.Counter((r.doc_id, r.text) for r in ngram_join.one_of_each(df).collect())
+    assert kept == collections.Counter([(None, "four five six"), (1, "seven eight"), (1, "nine ten"), (2, "one two three"), (3, None), (2**53 + 1, "eleven")])
+    mixed = collections.Counter((r.doc_id, r.text) for r in mixing.mixed_documents(df.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 64))).collect())
+    assert mixed == collections.Counter((i, (t + " ") * 64) for i, t in rows if t)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 202), (202, 200)]
     roots = {r.node: r.root for r in components.component_roots(spark.createDataFrame(edges, "node long, root long")).collect()}
