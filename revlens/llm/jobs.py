@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import byte_pairs, curve_shards, fingerprints, licenses, mixing, nearest, ngram_join, toxicity, url_filter
+from revlens.llm import alignment, byte_pairs, curve_shards, fingerprints, licenses, mixing, nearest, ngram_join, toxicity, url_filter
 from revlens.llm.tables import read
 
 
@@ -59,3 +59,13 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard and slot of every document, along a curve through source, language and length."""
     return curve_shards.document_shards(read(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers in the folder TOKENIZER_DIR line up in every document."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    aligned = alignment.aligned_documents(read(spark, base_dir, "documents"), *files)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
