@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import alignment, byte_pairs, curve_shards, fingerprints, licenses, mixing, nearest, ngram_join, toxicity, url_filter
+from revlens.llm import alignment, byte_pairs, curve_shards, fingerprints, licenses, mixing, nearest, ngram_join, perplexity, toxicity, url_filter
 from revlens.llm.tables import read
 
 
@@ -69,3 +69,10 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
             files.append(file.read())
     aligned = alignment.aligned_documents(read(spark, base_dir, "documents"), *files)
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document by a word-pair model that learns from four fifths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    scores = perplexity.document_perplexity(read(spark, base_dir, "documents"), held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
