@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,9 @@ from revlens.llm import array_files
 from revlens.llm.tables import shared_dir
 
 #: Characters of training text for each part of the model; a task holds the pairs of one part.
-PART_CHARACTERS = 48_000_000
+PART_CHARACTERS = 24_000_000
+#: Bytes of text that a worker splits into words at once.
+SLICE_BYTES = 12_000_000
 #: Words with white space can't occur, so these stand for the start and the end of a text.
 START, END = (xxhash.xxh64_intdigest(mark) for mark in (" ", "\n"))
 #: What is known of a word: occurrences, distinct words before it, occurrences before another word or
@@ -60,6 +63,15 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hashes, np.uint64(END)), place, is_end
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of whole rows with about ``SLICE_BYTES`` of text each, which bounds a worker's memory."""
+    for batch in filter(len, batches):
+        run = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64)) // SLICE_BYTES
+        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        for low, high in zip(starts, [*starts[1:], len(run)]):
+            yield batch.slice(low, high - low)
+
+
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One hash for two word hashes, in this order."""
     mixed = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
@@ -86,7 +98,7 @@ def _dealt(keys: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> Iter
 def _gathered(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[int, list[np.ndarray]]]:
     """The joined arrays of each part, from rows sorted by part."""
     part, blocks = None, []
-    joined = lambda: [np.concatenate([b[i] for b in blocks]) for i in range(len(names))]
+    joined = lambda: [np.concatenate(column) for column in zip(*blocks)]
     for batch in batches:
         for row in range(batch.num_rows):
             if batch["part"][row].as_py() != part:
@@ -98,14 +110,20 @@ def _gathered(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[t
         yield part, joined()
 
 
-def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Sorted distinct keys, a place where each occurs, and the sums of their values."""
+def _summed(keys: np.ndarray, values: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Sorted distinct keys, a place where each occurs, and the sums of their values; takes one array of values at a time."""
     order = np.argsort(keys)
     ordered = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))[: len(keys)]
     return ordered[starts], order[starts], [np.add.reduceat(v[order], starts) if len(v) else v for v in values]
 
 
+def _dealt_facts(words: np.ndarray, at: np.ndarray, sums: list[np.ndarray], parts: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows for the parts of the words; facts that aren't in ``names`` are 0."""
+    known = dict(zip(names, sums))
+    return _dealt(words, parts, {"word": words.view(np.int64)} | {name: known.get(name, np.zeros(len(words), np.int64)) for name in FACTS})
+
+
 def _by_part(rows: DataFrame, parts: int) -> DataFrame:
     return rows.repartition(parts, "part").sortWithinPartitions("part")
 
@@ -150,7 +168,7 @@ def learn(docs: DataFrame) -> Model:
     pair, fact = ["first", "second", "times"], ["word", *FACTS]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in _slices(batches):
             hashes, place, is_end = words_of(batch["text"])
             second = hashes[place]
             first = _previous(second, is_end)
@@ -160,16 +178,16 @@ def learn(docs: DataFrame) -> Model:
             yield from _dealt(keys[order], parts, dict(zip(pair, columns)))
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (first, second, times) in _gathered(batches, pair):
-            first, second = first.view(np.uint64), second.view(np.uint64)
-            keys, at, (times,) = _summed(pair_keys(first, second), [times])
+        for part, (first_all, second_all, times) in _gathered(batches, pair):
+            first_all, second_all = first_all.view(np.uint64), second_all.view(np.uint64)
+            keys, at, (times,) = _summed(pair_keys(first_all, second_all), [times])
+            first, second = first_all[at], second_all[at]
             array_files.save(f"{folder}/pair-keys-{part}.npy", keys)
             array_files.save(f"{folder}/pair-counts-{part}.npy", times.astype(np.uint32 if times.max() < 1 << 32 else np.uint64))
-            none, one = np.zeros(len(at), np.int64), np.ones(len(at), np.int64)
-            followed = [none, none, times, *((times == k).astype(np.int64) for k in (1, 2, 3, 4)), one]
-            preceded = [times, one, *[none] * 6]
-            words, _, facts = _summed(np.concatenate([first[at], second[at]]), [np.concatenate(x) for x in zip(followed, preceded)])
-            yield from _dealt(words, parts, dict(zip(fact, [words.view(np.int64), *facts])))
+            del first_all, second_all
+            kinds = chain([times], ((times == k).astype(np.int64) for k in (1, 2, 3, 4)), [np.ones(len(times), np.int64)])
+            yield from _dealt_facts(*_summed(first, kinds), parts, FACTS[2:])
+            yield from _dealt_facts(*_summed(second, (times, np.ones(len(times), np.int64))), parts, FACTS[:2])
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, (words, *facts) in _gathered(batches, fact):
@@ -224,7 +242,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, words = Lookup(model, "pair-keys", "pair-counts"), Lookup(model, "word-keys", "word-facts")
         taken, taken_words = np.array(model.pair_discounts), np.array(model.word_discounts)
-        for batch in filter(len, batches):
+        for batch in _slices(batches):
             hashes, place, is_end = words_of(batch["text"])
             hashes = np.append(hashes, np.uint64(START))
             facts = words.find(hashes, np.zeros(len(hashes), STORED))
