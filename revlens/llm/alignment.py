@@ -28,10 +28,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import stored
+from revlens.llm.tables import stored, text_slices
 
 #: Words whose tokens are aligned at once; bounds the memory of a task.
 SLICE_WORDS = 200_000
+#: Bytes of text that a task takes up at once, and distinct words whose tokens it keeps for later texts.
+SLICE_BYTES, KEPT_WORDS = 6_000_000, 600_000
 #: Two blanks in a row, or a blank between or after other white space, where words can't be encoded alone.
 UNEVEN_BLANKS = r"[\pZ\pC] [\pZ\pC]|[\pZ\pC] $|  |^ | $"
 BLANK = "▁"
@@ -97,11 +99,11 @@ class Tokens:
         right = np.fromiter((b"".join([spelled[i] for i in x]) == s for x, s in zip(lists, strings)), bool, n)
         self.parts.append((counts, ids, right))
 
-    def close(self) -> Tokens:
-        """Join what was added."""
+    def join(self) -> None:
+        """Make what was added ready for use."""
         self.counts, self.ids, self.right = map(np.concatenate, zip(*self.parts))
+        self.parts = [(self.counts, self.ids, self.right)]
         self.starts = np.cumsum(self.counts) - self.counts
-        return self
 
     def of(self, strings: np.ndarray) -> np.ndarray:
         """Token ids of the strings with these numbers, one after the other."""
@@ -130,6 +132,7 @@ class TokenizerPair:
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.place: dict[str, int] = {}
         self.by_word = not any(BLANK in p.lstrip(BLANK) for p in pieces)
         self.a_length = np.array([len(x) for x in self.a_bytes])
         self.b_length = np.array([len(x) for x in self.b_bytes])
@@ -148,16 +151,25 @@ class TokenizerPair:
             flat = pc.replace_with_mask(flat, pa.array(mask), texts.filter(pa.array(whole)).cast(flat.type))
         return flat, counts
 
-    def encode(self, strings: list[str]) -> tuple[Tokens, Tokens]:
-        """Tokens of a blank and each string by A, and by B, which adds the blank itself."""
-        a, b = Tokens(self.a_bytes), Tokens(self.b_bytes)
-        for at in range(0, max(1, len(strings)), 5000):
-            part = strings[at : at + 5000]
+    def encode(self, strings: list[str]) -> np.ndarray:
+        """Encode a blank and each string by A, and by B, which adds the blank itself; their places in ``tokens``.
+
+        Strings stay there for the next call, until ``KEPT_WORDS`` are exceeded.
+        """
+        new = [s for s in strings if s not in self.place]
+        if not self.place or len(self.place) + len(new) > KEPT_WORDS:
+            self.place, self.tokens, new = {}, (Tokens(self.a_bytes), Tokens(self.b_bytes)), strings
+        a, b = self.tokens
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        for at in range(0, max(1, len(new)), 5000):
+            part = new[at : at + 5000]
             blank_first = [" " + s for s in part]
             expected = [s.encode() for s in blank_first]
             a.add([x.ids for x in self.a.encode_batch_fast(blank_first, add_special_tokens=False)], expected)
             b.add(self.b.encode(part, num_threads=1), expected)
-        return a.close(), b.close()
+        a.join()
+        b.join()
+        return np.fromiter(map(self.place.__getitem__, strings), np.int64, len(strings))
 
 
 def _aligned(pair: TokenizerPair, texts: pa.Array) -> dict[str, object]:
@@ -166,8 +178,8 @@ def _aligned(pair: TokenizerPair, texts: pa.Array) -> dict[str, object]:
     digests, links = [None] * len(texts), []
     flat, counts = pair.units(texts)
     coded = flat.dictionary_encode()
-    words, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), counts)
-    a, b = pair.encode(coded.dictionary.to_pylist())
+    words, owner = pair.encode(coded.dictionary.to_pylist())[coded.indices.to_numpy()], np.repeat(np.arange(len(texts)), counts)
+    a, b = pair.tokens
     wrong = np.unique(owner[~(a.right & b.right)[words]])
     usable = ~np.isin(owner, wrong) & (pc.binary_length(texts).to_numpy() > 0)[owner]
     words, owner = words[usable], owner[usable]
@@ -220,10 +232,9 @@ def align(docs: DataFrame, byte_level_json: bytes, sentencepiece_model: bytes) -
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenizerPair(byte_level_json, sentencepiece_model)
-        for part in parts:
-            if part.num_rows:
-                found = _aligned(pair, part["text"])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(found[c]) for c in columns)], ["doc_id", *columns])
+        for part in text_slices(parts, SLICE_BYTES):
+            found = _aligned(pair, part["text"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(found[c]) for c in columns)], ["doc_id", *columns])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(batches, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>")

@@ -33,12 +33,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm import array_files
-from revlens.llm.tables import shared_dir
+from revlens.llm.tables import shared_dir, text_slices
 
 #: Characters of training text for each part of the model; a task holds the pairs of one part.
-PART_CHARACTERS = 24_000_000
-#: Bytes of text that a worker splits into words at once.
-SLICE_BYTES = 12_000_000
+PART_CHARACTERS = 16_000_000
+#: Bytes of text that a worker counts at once, and that it scores at once; they bound its memory.
+COUNTED_BYTES, SCORED_BYTES = 8_000_000, 4_000_000
 #: Words with white space can't occur, so these stand for the start and the end of a text.
 START, END = (xxhash.xxh64_intdigest(mark) for mark in (" ", "\n"))
 #: What is known of a word: occurrences, distinct words before it, occurrences before another word or
@@ -63,15 +63,6 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hashes, np.uint64(END)), place, is_end
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of whole rows with about ``SLICE_BYTES`` of text each, which bounds a worker's memory."""
-    for batch in filter(len, batches):
-        run = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64)) // SLICE_BYTES
-        starts = np.flatnonzero(np.diff(run, prepend=-1))
-        for low, high in zip(starts, [*starts[1:], len(run)]):
-            yield batch.slice(low, high - low)
-
-
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One hash for two word hashes, in this order."""
     mixed = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
@@ -168,7 +159,7 @@ def learn(docs: DataFrame) -> Model:
     pair, fact = ["first", "second", "times"], ["word", *FACTS]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in text_slices(batches, COUNTED_BYTES):
             hashes, place, is_end = words_of(batch["text"])
             second = hashes[place]
             first = _previous(second, is_end)
@@ -242,7 +233,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, words = Lookup(model, "pair-keys", "pair-counts"), Lookup(model, "word-keys", "word-facts")
         taken, taken_words = np.array(model.pair_discounts), np.array(model.word_discounts)
-        for batch in _slices(batches):
+        for batch in text_slices(batches, SCORED_BYTES):
             hashes, place, is_end = words_of(batch["text"])
             hashes = np.append(hashes, np.uint64(START))
             facts = words.find(hashes, np.zeros(len(hashes), STORED))

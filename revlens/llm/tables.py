@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches of whole rows with about ``size`` bytes in their column ``text``, to bound what a worker holds."""
+    for batch in filter(len, batches):
+        run = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64)) // size
+        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        for low, high in zip(starts, [*starts[1:], len(run)]):
+            yield batch.slice(low, high - low)
+
+
 def quantile_cuts(df: DataFrame, key, parts: int) -> list:
     """At most ``parts`` - 1 ascending values of ``key`` that cut the rows into even runs.
 
