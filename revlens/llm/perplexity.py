@@ -36,7 +36,7 @@ from revlens.llm import array_files
 from revlens.llm.tables import shared_dir, text_slices
 
 #: Characters of training text for each part of the model; a task holds the pairs of one part.
-PART_CHARACTERS = 16_000_000
+PART_CHARACTERS = 6_000_000
 #: Bytes of text that a worker counts at once, and that it scores at once; they bound its memory.
 COUNTED_BYTES, SCORED_BYTES = 8_000_000, 4_000_000
 #: Words with white space can't occur, so these stand for the start and the end of a text.
