@@ -5,6 +5,7 @@ from revlens.functions.text import (
     flag_to_string,
     join_tokens,
     lowercase_words,
+    plain_words,
     sentiment_label,
     strip_punctuation,
     trim_token,
@@ -17,6 +18,7 @@ __all__ = [
     "flag_to_string",
     "join_tokens",
     "lowercase_words",
+    "plain_words",
     "review_year",
     "sentiment_label",
     "strip_punctuation",

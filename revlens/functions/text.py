@@ -54,6 +54,17 @@ def lowercase_words(text: Column | str) -> Column:
     return _split_words(F.lower(_col(text)))
 
 
+def plain_words(text: Column | str) -> Column:
+    """Array of the lower-cased words of ``text`` without the marks around them.
+
+    HTML line breaks part words.  Of each run of characters between white space
+    the part from its first to its last letter, mark or number is kept.
+    """
+    broken = F.regexp_replace(F.lower(_col(text)), "<br>|<br/>|<br />", " ")
+    spaced = F.translate(broken, WHITESPACE_CHARACTERS, " " * len(WHITESPACE_CHARACTERS))
+    return F.regexp_extract_all(spaced, F.lit(r"[\p{L}\p{M}\p{N}](?:[^ ]*[\p{L}\p{M}\p{N}])?"), F.lit(0))
+
+
 def strip_punctuation(text: Column | str) -> Column:
     """Delete every character that is not an ASCII letter, digit, underscore or
     ASCII white space (space, tab, LF, VT, FF, CR); nothing is inserted."""

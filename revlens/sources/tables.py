@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder that all executors can reach, below ``spark.checkpoint.dir``.
+
+    Only a local session may leave that setting out; it then uses its warehouse folder.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.join(shared, f"{name}-{uuid.uuid4().hex}")
+
+
 def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``reviews`` table (current layout)."""
     return read_table(spark, base_dir, REVIEWS)
