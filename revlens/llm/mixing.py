@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from revlens.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Most words in a block; blocks are smaller where a source's target would hold only a few.
 BLOCK_TOKENS = 64
+LEAST_BLOCKS = 16
 WEIGHTS = (5.0, 2.0, 1.0)
 SEED = 17
 
@@ -114,7 +116,8 @@ def mix(
     sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), *also))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sources, weights, most))
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
+    total, least = targets.agg(F.sum("source_size"), F.min(F.when(F.col("target") > 0, F.col("target")))).first()
+    total, block_tokens = total or 0, max(1, min(block_tokens, int((least or 0) / LEAST_BLOCKS)))
     # The number of a source's shards grows with the square root of its size, and so does a shard: each holds many blocks.
     shards = targets.select(F.col("source").alias("_source"), (1 + F.floor(F.sqrt("source_size") / 80)).alias("_shards"))
     # Documents without an id are told apart by the other columns.

@@ -47,6 +47,30 @@ def test_small_sources_reach_their_targets_beside_a_large_one(spark):
     assert abs(sum(r.taken for r in taken) - 3000) <= mixing.BLOCK_TOKENS and min(r.taken for r in taken) > 0
 
 
+def test_tiny_sources_get_their_words(spark):
+    # A made-up corpus: 50 sources of one document of 10 words each beside a large one.
+    rows = [(i, "large", "w " * 500) for i in range(400)] + [(1000 + i, f"tiny{i:02}", "w " * 10) for i in range(50)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = {r.doc_id: r for r in mixing.mix(df).collect()}
+    sizes = {"large": 200_000} | {f"tiny{i:02}": 10 for i in range(50)}
+    weight = dict(zip(sorted(sizes), itertools.cycle(mixing.WEIGHTS)))
+    targets, free = {}, dict(weight)
+    while True:  # sources above three times their size stop there, and the others share the rest
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(free.values()) if free else 0
+        over = [s for s in free if level * weight[s] > 3 * sizes[s]]
+        if not over:
+            break
+        for source in over:
+            targets[source] = 3 * sizes[source]
+            del free[source]
+    targets |= {s: level * weight[s] for s in free}
+    for r in mixed.values():
+        assert abs(r.target - targets[r.source]) < 1e-6
+        assert r.source == "large" or abs(r.taken - r.target) <= 2
+    kept = collections.Counter(r.source for r in mixing.mixed_documents(df).collect())
+    assert all(kept[f"tiny{i:02}"] == 3 for i in range(50))
+
+
 def test_words_above_a_limit_go_to_other_shards(spark):
     rows = [("a", 0, 128, 90), ("a", 1, 64, 80), ("a", 2, 64, 100), ("b", 0, 64, 30)]
     found = mixing.within_limits(spark.createDataFrame(rows, "source string, shard int, dealt long, limit long")).collect()
