@@ -5,9 +5,10 @@ letters may have gaps between them, and count less the wider they are spread.
 So an insult is still known with characters inserted or a changed ending.
 Landmark words give the Nystrom features in which a linear machine is trained.
 
-Training reads labelled sentences.  A sentence of a clean document is clean.  A
-toxic document has sentences that make it so: their witnesses are words that
-many toxic documents share and clean ones lack.  A text is as toxic as its worst word.
+Training reads the sentences of labelled documents word by word.  Those of a clean
+document are clean.  A toxic document's witnesses are words that many toxic documents
+share and clean ones lack.  A text is as toxic as its worst word; marks inside a
+word and blanks between its letters don't hide it.
 
 Null and empty texts score as texts without an insult.  Without labels of both
 kinds nothing can be learned, and every score is 0.
@@ -15,6 +16,8 @@ kinds nothing can be learned, and every score is 0.
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -59,6 +62,10 @@ def letter_codes() -> np.ndarray:
 
 CODES = letter_codes()
 
+#: Marks that may stand inside an insult to hide it, and runs of at least three single characters.
+NO_MARKS = str.maketrans("", "", string.punctuation)
+SPELLED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
+
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(feature numbers, weights) of each word's letter subsequences; weights have norm 1."""
@@ -157,9 +164,16 @@ def fit_probability(machine: WordMachine, margins: np.ndarray, toxic: np.ndarray
     return WordMachine(machine.weights, machine.bias, float(line[0]), float(line[1]))
 
 
+def spoken_words(text: str) -> set[str]:
+    """Lower-cased words, with and without ASCII marks, and those that single characters with blanks between them spell."""
+    text = text.lower()
+    spelled = {"".join(run.split()) for run in SPELLED.findall(text)}
+    return spelled | set(text.split()) | set(text.translate(NO_MARKS).split()) or {""}
+
+
 def judge(texts: list[str | None], machine: WordMachine) -> tuple[np.ndarray, list[str]]:
     """(margin, word) of the worst word of each text."""
-    words = [set((t or "").lower().split()) or {""} for t in texts]
+    words = [spoken_words(t or "") for t in texts]
     distinct = list(set().union(*words))
     margin = dict(zip(distinct, machine.margins(distinct).tolist()))
     worst = [max(w, key=lambda word: (margin[word], word)) for w in words]

@@ -158,6 +158,14 @@ def test_toxic_documents_are_found_held_out(spark):
     assert len(held) > 100 and all(r.predicted == (r.doc_id % 8 == 0) for r in held)
     none = toxicity.document_toxicity(documents, labels.limit(0)).collect()
     assert {r.predicted for r in none} == {0}
+    # Both made-up insults with marks or blanks put in, in clean texts; their other words stay clean.
+    hide = [".".join, " ".join, lambda w: w[:3] + "-" + w[3:], lambda w: w[:2] + "*" + w[2:], lambda w: f"({w}).", str.upper]
+    clean = [texts[i] for i in range(1, 600) if i % 8]
+    machine = toxicity.learn_from_labels(documents, labels)
+    hidden, _ = toxicity.judge([f"{clean[i]} {f(w)} {clean[i + 7]}" for i, f in enumerate(hide) for w in ("zgurff", "zgurffo")], machine)
+    assert (machine.probability(hidden) >= toxicity.CUT).all()
+    plain, _ = toxicity.judge([f"{a} -- a b c. {b}" for a, b in zip(clean, clean[1:])], machine)
+    assert (machine.probability(plain) < toxicity.CUT).all()
 
 
 def test_preferences_share_the_prompt_once(spark):
