@@ -69,6 +69,14 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def pair_places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """What the part of a pair depends on: the first word and six bits of the second.
+
+    A common word's pairs thus fill many parts, while those of other words stay close together, where they compress well.
+    """
+    return pair_keys(first, second >> np.uint64(58))
+
+
 def _previous(tokens: np.ndarray, is_end: np.ndarray) -> np.ndarray:
     before = np.roll(tokens, 1)
     before[np.roll(is_end, 1)] = START
@@ -163,10 +171,11 @@ def learn(docs: DataFrame) -> Model:
             hashes, place, is_end = words_of(batch["text"])
             second = hashes[place]
             first = _previous(second, is_end)
-            keys, at, (times,) = _summed(pair_keys(first, second), [np.ones(len(second), np.int64)])
+            _, at, (times,) = _summed(pair_keys(first, second), [np.ones(len(second), np.int64)])
             order = np.argsort(first[at])
-            columns = [first[at][order].view(np.int64), second[at][order].view(np.int64), times[order]]
-            yield from _dealt(keys[order], parts, dict(zip(pair, columns)))
+            first, second = first[at][order], second[at][order]
+            columns = [first.view(np.int64), second.view(np.int64), times[order]]
+            yield from _dealt(pair_places(first, second), parts, dict(zip(pair, columns)))
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, (first_all, second_all, times) in _gathered(batches, pair):
@@ -210,9 +219,9 @@ class Lookup:
     def __init__(self, model: Model, keys: str, values: str):
         self.parts = [tuple(array_files.load(f"{model.folder}/{name}-{part}.npy") for name in (keys, values)) for part in range(model.parts)]
 
-    def find(self, keys: np.ndarray, out: np.ndarray) -> np.ndarray:
-        """Fill ``out``, all zeros, with the values of the keys that are known."""
-        part = keys % np.uint64(len(self.parts))
+    def find(self, keys: np.ndarray, places: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Fill ``out``, all zeros, with the values of the known keys; ``places`` tell their parts."""
+        part = places % np.uint64(len(self.parts))
         order = np.lexsort((keys, part))
         ends = np.searchsorted(part[order], np.arange(len(self.parts), dtype=np.uint64), "right")
         for (known, values), low, high in zip(self.parts, [0, *ends], ends):
@@ -236,14 +245,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in text_slices(batches, SCORED_BYTES):
             hashes, place, is_end = words_of(batch["text"])
             hashes = np.append(hashes, np.uint64(START))
-            facts = words.find(hashes, np.zeros(len(hashes), STORED))
+            facts = words.find(hashes, hashes, np.zeros(len(hashes), STORED))
             before, total = facts["before"].astype(float), facts["total"].astype(float)
             more = facts["after"].astype(float) - facts["once"] - facts["twice"]
             share = np.where(total > 0, (taken[1] * facts["once"] + taken[2] * facts["twice"] + taken[3] * more) / np.maximum(total, 1), 1)
             alone = np.maximum(before - taken_words[np.minimum(before, 3).astype(int)], 0) / max(model.befores, 1) + model.spare / (model.words + 1)
             previous = np.roll(place, 1)
             previous[np.roll(is_end, 1)] = len(hashes) - 1
-            times = pairs.find(pair_keys(hashes[previous], hashes[place]), np.zeros(len(place), np.int64))
+            first, second = hashes[previous], hashes[place]
+            times = pairs.find(pair_keys(first, second), pair_places(first, second), np.zeros(len(place), np.int64))
             seen = np.maximum(times - taken[np.minimum(times, 3)], 0) / np.maximum(total[previous], 1)
             base = np.log10((facts["count"] + 0.5) / (model.tokens + 0.5 * (model.words + 1)))[place]
             starts = np.flatnonzero(np.roll(is_end, 1))
