@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from revlens.operators.reports_text import profile_report_lines
-from revlens.plans import approx, cleaning, extracts, ingest, models, quality, reports, reviewers, saved_counts, words
+from revlens.plans import approx, cleaning, extracts, ingest, models, products, quality, reports, reviewers, saved_counts, text_mining, timelines, words
 from revlens.sources import files
 
 CSV_REPLACE = {
@@ -54,6 +54,14 @@ PARQUET = {
     "review_word_counts": words.review_word_counts,
     "saved_word_counts": saved_counts.saved_word_counts,
     "reviewer_product_overlap": reviewers.reviewer_product_overlap,
+    "coordinated_reviewers": reviewers.coordinated_reviewers,
+    "adjusted_product_ratings": products.adjusted_product_ratings,
+    "review_burst_sessions": timelines.review_burst_sessions,
+    "rating_before_review": timelines.rating_before_review,
+    "review_search": text_mining.review_search,
+    "review_phrases": text_mining.review_phrases,
+    "product_complaints": text_mining.product_complaints,
+    "review_topics": text_mining.review_topics,
     "column_null_counts": quality.column_null_counts,
     "duplicate_review_rows": quality.duplicate_review_rows,
     "repeated_review_keys": quality.repeated_review_keys,
@@ -95,7 +103,14 @@ SPECIAL = [
 ]
 
 
-STREAMS = ["stream_ingest", "stream_yearly_summary", "stream_word_frequencies", "stream_product_counts", "stream_daily_counts"]
+STREAMS = [
+    "stream_ingest",
+    "stream_yearly_summary",
+    "stream_word_frequencies",
+    "stream_product_counts",
+    "stream_daily_counts",
+    "stream_rating_alerts",
+]
 
 
 def job_names() -> list[str]:
@@ -107,11 +122,13 @@ def start_stream(spark: SparkSession, job: str, landing_dir: str, pipeline_dir:
     """Start a streaming job over ``landing_dir``; outputs and checkpoints live under ``pipeline_dir``."""
     import os
 
-    from revlens.streaming import aggregates, ingest
+    from revlens.streaming import aggregates, alerts, ingest
 
     if job == "stream_ingest":
         paths = ingest.IngestPaths.under(pipeline_dir, five_star=True)
         return ingest.start_review_ingest(spark, landing_dir, paths, available_now=once, processing_time="1 minute")
+    if job == "stream_rating_alerts":
+        return alerts.start_rating_alerts(spark, landing_dir, pipeline_dir, available_now=once, processing_time="1 minute")
     starters = {
         "stream_yearly_summary": aggregates.start_yearly_summary,
         "stream_word_frequencies": aggregates.start_word_frequencies,

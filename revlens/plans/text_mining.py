@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import associations, search
+from revlens.operators import associations, search, topics
 from revlens.plans.cleaning import cleaned_reviews
 from revlens.sources.tables import new_shared_folder
 
@@ -31,3 +31,11 @@ def review_phrases(spark: SparkSession, base_dir: str, min_count: int = 5, k: in
 def product_complaints(spark: SparkSession, base_dir: str, min_score: float = 10.83) -> DataFrame:
     """Words that mark the negative reviews of each product."""
     return associations.complaints(cleaned_reviews(spark, base_dir), min_score)
+
+
+def review_topics(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """What each review is about: the share of each of ``k`` topics, and the leading words of its main topic."""
+    reviews = cleaned_reviews(spark, base_dir).select("user_id", "asin", "timestamp", "text")
+    learned = topics.learn_topics(reviews, k)
+    described = topics.main_topic(learned.describe(reviews), learned.leading_words())
+    return described.select("user_id", "asin", "timestamp", "topic", "words", "topic_shares")

@@ -50,6 +50,13 @@ def new_shared_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared, f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written to ``name`` in ``folder`` and read back, so that later steps don't compute it again."""
+    path = os.path.join(folder, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``reviews`` table (current layout)."""
     return read_table(spark, base_dir, REVIEWS)
