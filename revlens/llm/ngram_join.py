@@ -261,5 +261,6 @@ def one_of_each(documents: DataFrame, threshold: float = THRESHOLD, recall: floa
     classes = similar_documents(rows, threshold, recall, tuple(known)).groupBy("class_id")
     first = classes.agg(F.min(F.struct(*known)).alias("first")).select("first.*")
     again = Window.partitionBy(*known).orderBy(F.lit(0))
-    left = documents.select("*", *marks).join(first, known, "left_semi").withColumn("_again", F.row_number().over(again))
-    return left.where("_again = 1").select(*documents.columns)
+    # Kept in one column, the document's own columns may have any names.
+    left = documents.select(F.struct("*").alias("document"), *marks).join(first, known, "left_semi").withColumn("_again", F.row_number().over(again))
+    return left.where("_again = 1").select("document.*")

@@ -37,8 +37,9 @@ LANDMARKS = 256
 #: A text is called toxic from this probability on.
 CUT = 0.3
 
-#: Texts judged at a time.
+#: Texts judged at a time, and words whose subsequences are in memory together.
 SLICE_ROWS = 1000
+SLICE_WORDS = 4000
 
 #: Subsequences: how far the three letters may spread, and the weight of each further letter.
 SPREAD = 5
@@ -99,7 +100,7 @@ class WordMachine:
         size = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         for low, high in ((3, 8), (9, 14), (15, WINDOW)):
             at = np.flatnonzero((size >= low) & (size <= high))
-            for part in np.array_split(at, len(at) // 20_000 + 1):
+            for part in np.array_split(at, len(at) // SLICE_WORDS + 1):
                 if len(part):
                     features, weights = subsequences([words[i] for i in part])
                     out[part] += (self.weights[features] * weights).sum(axis=1)

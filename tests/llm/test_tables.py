@@ -122,7 +122,10 @@ def test_similar_documents_match_brute_force(spark):
             root = {k: low if v == high else v for k, v in root.items()}
     for i, g in enumerate(grams):
         assert (rows[i].copy_of, rows[i].links, rows[i].class_id) == (first[g], links[first[g]], root[first[g]])
-    kept = [r.doc_id for r in ngram_join.one_of_each(df).collect()]
+    clashing = df.withColumns({name: F.lit(None).cast("string") for name in ("_id", "_none", "_low", "_high", "_again", "first", "document")})
+    once = ngram_join.one_of_each(clashing)
+    assert once.columns == clashing.columns
+    kept = [r.doc_id for r in once.collect()]
     assert sorted(kept) == sorted({r.class_id for r in rows.values()})
     assert ngram_join.similar_documents(df.limit(0)).count() == 0
 
