@@ -106,4 +106,25 @@ NOTICES = [
     ("all-rights-reserved", "All rights reserved."),
 ]
 
+#: Everyday names of licenses, as in "licensed under the GPL".
+NAMES = [
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache 2.0 license"),
+    ("BSD", "BSD license"),
+    ("GPL", "GPL"),
+    ("GPL-2.0", "GPLv2"),
+    ("GPL-3.0", "GPLv3"),
+    ("LGPL", "LGPL"),
+    ("AGPL", "AGPL"),
+    ("ISC", "ISC license"),
+    ("MIT", "MIT license"),
+    ("Zlib", "zlib license"),
+]
+# So short that a notice with another name in its place agrees too little.
+NOTICES += [(license, f"{opening} the {name}") for license, name in NAMES for opening in ("licensed under", "terms of")]
+
+#: Licenses that source files name in a line for machines.
+TAGGED = sorted(({name for name, _ in NOTICES} | set(WHOLE) | {"GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "AGPL-3.0-only", "0BSD"}) - {"all-rights-reserved", "BSD", "GPL", "LGPL", "AGPL"})
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in TAGGED]
+
 TEMPLATES = NOTICES + [(name, pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode()) for name in WHOLE]

@@ -39,6 +39,8 @@ NEARLY = 0.9
 #: Words on each side of a cue in which a template must share a run, and the run's length for short and long templates.
 REACH = 8
 SHORT, SHORT_RUN, LONG_RUN = 20, 2, 3
+#: Words of short notices that don't name a license.  All others must be there.
+FILLING = frozenset("a distributed is licensed license of released terms the this under work".split())
 #: Larger tables of words are first cut at runs that both sides have once.
 TABLE = 40_000
 
@@ -106,6 +108,7 @@ class Template:
         self.name = name
         self.written = [text[a:b] for a, b, _ in spans]
         self.keys = [key for *_, key in spans]
+        self.naming = {i for i, key in enumerate(self.keys) if len(self.keys) <= SHORT and key not in FILLING}
         self.words = np.array([numbers.setdefault(key, len(numbers) + 1) for key in self.keys])
         self.compressor = zstandard.ZstdCompressor(
             write_content_size=False, dict_data=zstandard.ZstdCompressionDict(" ".join(self.keys).encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -150,7 +153,7 @@ class LicenseScanner:
             if common < size * AGREEMENT / (2 - AGREEMENT):
                 continue
             pairs = _dense(align(template.words, block))
-            if not pairs:
+            if not pairs or not template.naming.issubset(i for i, _ in pairs):
                 continue
             first, end = low + pairs[0][1], low + pairs[-1][1] + 1
             agreement = 2 * len(pairs) / (size + end - first)

@@ -116,6 +116,15 @@ def test_license_statements_inside_sentences_and_across_lines():
     assert found[1] == len("Note. " + longer) and found[2] == "ISC" and found[5] == [" -> good and peaceful"]
 
 
+def test_lines_that_only_name_a_license():
+    # Made-up lines; the last ones name no license that is known.
+    lines = {"// SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: MIT": "MIT", "Licensed under the GPL.": "GPL",
+             "This project is licensed under the terms of the MIT license.": "MIT", "Licensed under the Foo license.": None,
+             "SPDX-License-Identifier: Foo-1.0": None, "Licensed under the license.": None, "under the terms of the license": None}
+    for line, name in lines.items():
+        assert [f[2] for f in licenses.scanner().scan(line)] == ([name] if name else []), line
+
+
 def test_whole_licenses_are_told_apart_and_changed_clauses_reported():
     texts = {name: text for name, text in licenses.TEMPLATES if len(text) > 600}
     assert {"BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "BSL-1.0", "CC0-1.0", "EPL-1.0", "LGPL-2.1", "Zlib"} <= set(texts)
