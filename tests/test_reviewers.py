@@ -52,6 +52,18 @@ def test_overlap_counts_best_sellers(spark, min_shared):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_overlap_across_groups_moves_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "GROUP", 3)
+    monkeypatch.setattr(overlap, "BATCH", 2)
+    products = {f"{'Uu'[i % 2]}{i}": {f"P{i * k % 11}" for k in range(1, 7)} for i in range(20)}
+    rows = [(user, p) for user, bought in products.items() for p in bought]
+    got = overlap.reviewer_overlap(spark.createDataFrame(rows, "user_id string, parent_asin string"), 2)
+    shared = {(a, b): len(products[a] & products[b]) for a in products for b in products if a < b}
+    assert sorted(map(tuple, got.collect())) == sorted((*pair, n) for pair, n in shared.items() if n >= 2)
+    # Joining pairs to both lists of products would shuffle the lists once for every pair.
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recommendations_are_new_to_reviewers_and_find_held_out_products(spark, sf001, scratch_dir):
     found = reviewers.run_product_recommendations(spark, sf001, scratch_dir)
     history = recommend.histories(read_reviews(spark, sf001)).collect()
