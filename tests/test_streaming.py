@@ -96,6 +96,18 @@ def test_stream_ingest_with_restart_matches_batch(spark, scratch_dir):
     assert five == [("Z1", "Great  cable\tworks"), ("Z5", ""), ]
 
 
+def test_small_batches_write_one_file_each(spark, scratch_dir):
+    # Every later batch reads the files of all batches before it.
+    lines = [rec(f"Z{i}", f"U{i}", 1600000000000 + i, 5.0, "Fine") for i in range(200)]
+    files = [(f"landing/batch-{n}.jsonl.gz", 1696118400 + n, lines[60 * n : 60 * n + 80]) for n in range(3)]
+    land(scratch_dir, files)
+    paths = ingest.IngestPaths.under(scratch_dir)
+    ingest.start_review_ingest(spark, os.path.join(scratch_dir, "landing"), paths, max_files_per_trigger=1).awaitTermination()
+    assert ingest.read_ingested(spark, paths).count() == len(lines)
+    written = [f for _, _, names in os.walk(paths.table) for f in names if f.endswith(".parquet")]
+    assert len(written) == len(files)
+
+
 def test_replayed_batch_is_idempotent(spark, scratch_dir):
     paths = ingest.IngestPaths.under(scratch_dir)
     batch0 = stream_frame(spark, FILES[:1])
