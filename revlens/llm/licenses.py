@@ -31,7 +31,7 @@ from revlens.llm.license_templates import TEMPLATES
 
 #: What opens a search.  Every template holds one of these.
 GAP = "[^A-Za-z0-9]+"
-CUE = f"(?i)licen[sc]e|rights{GAP}reserved|permission|free{GAP}software|public{GAP}domain|redistribution{GAP}and{GAP}use|neighbou?ring{GAP}rights"
+CUE = f"(?i)licen[sc]e|rights{GAP}reserved|permission|free{GAP}software|public{GAP}domain|redistribution{GAP}and{GAP}use|neighbou?ring{GAP}rights|\\b[al]?gpl"
 #: The share of words that must agree.
 AGREEMENT = 0.85
 #: Templates that save nearly as many bytes as the best are told apart by their wording.
