@@ -27,6 +27,7 @@ from revlens.functions.time import review_year
 from revlens.sources import landing
 from revlens.streaming.landing import read_landing_stream
 from revlens.streaming.sinks import write_batch_output
+from revlens.streaming.state import start_stateful
 
 
 def kept_records_stream(
@@ -60,7 +61,7 @@ def start_changelog_aggregate(
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stateful(stream.sparkSession, writer)
 
 
 def read_latest(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ import gzip
 import json
 import os
 
+import pytest
+
 from revlens.plans import ingest as batch_ingest
 from revlens.streaming import aggregates, ingest
 
@@ -151,6 +153,23 @@ def test_daily_counts_drop_late_days(spark, scratch_dir):
     assert days["2020-09-13"] == 1
 
 
+@pytest.mark.parametrize("start", [aggregates.start_product_counts])
+def test_state_has_no_more_parts_than_cores(spark, scratch_dir, start):
+    # Every part is stored again after each batch.
+    landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "cp")
+    land(scratch_dir, FILES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start(aggregates.kept_records_stream(spark, landing), os.path.join(scratch_dir, "out"), checkpoint).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for operator in ("0", "1"):
+        parts = [p for p in os.listdir(os.path.join(checkpoint, "state", operator)) if p.isdigit()]
+        assert len(parts) == spark.sparkContext.defaultParallelism
+
+
 def test_line_numbers_across_file_splits(spark, scratch_dir):
     """A large plain file read in many splits keeps its line numbers."""
     name = "landing/reviews/dt=2023-10-05/big.jsonl"
