@@ -153,7 +153,9 @@ def test_daily_counts_drop_late_days(spark, scratch_dir):
     assert days["2020-09-13"] == 1
 
 
-@pytest.mark.parametrize("start", [aggregates.start_product_counts, aggregates.start_word_frequencies, aggregates.start_yearly_summary])
+@pytest.mark.parametrize("start", [
+    aggregates.start_product_counts, aggregates.start_word_frequencies, aggregates.start_yearly_summary, aggregates.start_daily_counts,
+])
 def test_state_has_no_more_parts_than_cores(spark, scratch_dir, start):
     # Every part is stored again after each batch.
     landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "cp")
