@@ -101,21 +101,20 @@ def recommend(model: ProductLinks, known: DataFrame, k: int = 10) -> DataFrame:
     favourites = model.shares.orderBy(F.desc("share"), "parent_asin").limit(most_known + k)
     favourites = favourites.withColumn("place", F.row_number().over(by_share))
 
-    nothing = F.lit(0.0)
-    from_links = with_links.select("user_id", F.inline("linked")).select(
-        "user_id", "parent_asin", "chance", "share", F.lit(None).cast("double").alias("prior"), F.lit(False).alias("known")
-    )
+    nothing, no_prior = F.lit(0.0), F.lit(None).cast("double").alias("prior")
+    one = lambda share: F.array(F.struct("parent_asin", nothing.alias("chance"), share.alias("share"))).alias("linked")
+    from_links = with_links.select("user_id", "linked", no_prior, F.lit(False).alias("known"))
     from_favourites = (
         reviewers.select("user_id", "prior", F.explode(F.sequence(F.lit(1), (F.col("known") + k).cast("int"))).alias("place"))
         .join(favourites, "place")
-        .select("user_id", "parent_asin", nothing.alias("chance"), "share", "prior", F.lit(False).alias("known"))
-    )
-    own = known.select(
-        "user_id", "parent_asin", nothing.alias("chance"), nothing.alias("share"), F.lit(None).cast("double").alias("prior"),
-        F.lit(True).alias("known"),
+        .select("user_id", one(F.col("share")), "prior", F.lit(False).alias("known"))
     )
+    own = known.select("user_id", one(nothing), no_prior, F.lit(True).alias("known"))
     candidates = (
         from_links.unionByName(from_favourites).unionByName(own)
+        # Moved while a product's links are still one row; a reviewer's candidates then stay together up to the ranking.
+        .repartition("user_id")
+        .select("user_id", "prior", "known", F.inline("linked"))
         .groupBy("user_id", "parent_asin")
         .agg(F.sum("chance").alias("chance"), F.max("share").alias("share"), F.max("prior").alias("prior"), F.max("known").alias("known"))
     )

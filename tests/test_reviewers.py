@@ -1,6 +1,7 @@
 """Cleaned reviews, reviewer overlap and product recommendations."""
 
 import os
+import re
 
 import pytest
 
@@ -98,3 +99,11 @@ def test_linked_products_come_before_favourites(spark):
     learned = spark.createDataFrame(rows, "user_id string, parent_asin string, first_time long")
     got = recommend.recommend(recommend.learn_links(learned), learned.filter("user_id = 'new'"), k=10)
     assert [r.parent_asin for r in got.orderBy("rank").collect()] == ["B", "C", "D"]
+
+
+def test_candidates_are_shuffled_once(spark):
+    # Every product of a reviewer brings up to LINKS candidates, so moving them takes most of the shuffled bytes.
+    rows = [(f"u{i % 7}", f"p{i % 5}", i) for i in range(35)]
+    known = spark.createDataFrame(rows, "user_id string, parent_asin string, first_time long")
+    plan = recommend.recommend(recommend.learn_links(known), known)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\d+, parent_asin#\d+", plan)
