@@ -28,12 +28,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.tables import stored, text_slices
+from revlens.llm.tables import even_slices, stored, text_slices
 
 #: Words whose tokens are aligned at once; bounds the memory of a task.
 SLICE_WORDS = 200_000
 #: Bytes of text that a task takes up at once, and distinct words whose tokens it keeps for later texts.
 SLICE_BYTES, KEPT_WORDS = 6_000_000, 600_000
+#: Links whose counts a task looks up at once.
+SLICE_LINKS = 500_000
 #: Two blanks in a row, or a blank between or after other white space, where words can't be encoded alone.
 UNEVEN_BLANKS = r"[\pZ\pC] [\pZ\pC]|[\pZ\pC] $|  |^ | $"
 BLANK = "▁"
@@ -94,8 +96,8 @@ class Tokens:
 
     def add(self, lists: list[list[int]], strings: list[bytes]) -> None:
         spelled, n = self.spelled, len(lists)
-        counts = np.fromiter(map(len, lists), np.int64, n)
-        ids = np.fromiter(chain.from_iterable(lists), np.int64, int(counts.sum()))
+        counts = np.fromiter(map(len, lists), np.int32, n)
+        ids = np.fromiter(chain.from_iterable(lists), np.int32, int(counts.sum()))
         right = np.fromiter((b"".join([spelled[i] for i in x]) == s for x, s in zip(lists, strings)), bool, n)
         self.parts.append((counts, ids, right))
 
@@ -109,7 +111,7 @@ class Tokens:
         """Token ids of the strings with these numbers, one after the other."""
         counts = self.counts[strings]
         before = np.cumsum(counts) - counts
-        return self.ids[np.repeat(self.starts[strings] - before, counts) + np.arange(counts.sum())]
+        return self.ids[np.repeat(self.starts[strings] - before, counts) + np.arange(counts.sum())].astype(np.int64)
 
 
 class TokenizerPair:
@@ -132,7 +134,8 @@ class TokenizerPair:
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)
         ]
-        self.place: dict[str, int] = {}
+        # Kept as one array: Python's own strings take several times the memory.
+        self.known = pa.array([], pa.string())
         self.by_word = not any(BLANK in p.lstrip(BLANK) for p in pieces)
         self.a_length = np.array([len(x) for x in self.a_bytes])
         self.b_length = np.array([len(x) for x in self.b_bytes])
@@ -151,25 +154,29 @@ class TokenizerPair:
             flat = pc.replace_with_mask(flat, pa.array(mask), texts.filter(pa.array(whole)).cast(flat.type))
         return flat, counts
 
-    def encode(self, strings: list[str]) -> np.ndarray:
-        """Encode a blank and each string by A, and by B, which adds the blank itself; their places in ``tokens``.
+    def encode(self, strings: pa.Array) -> np.ndarray:
+        """Encode a blank and each of the distinct strings by A, and by B, which adds the blank itself; their places in ``tokens``.
 
         Strings stay there for the next call, until ``KEPT_WORDS`` are exceeded.
         """
-        new = [s for s in strings if s not in self.place]
-        if not self.place or len(self.place) + len(new) > KEPT_WORDS:
-            self.place, self.tokens, new = {}, (Tokens(self.a_bytes), Tokens(self.b_bytes)), strings
+        place = pc.index_in(strings, value_set=self.known.cast(strings.type))
+        new = strings.filter(pc.is_null(place))
+        if not len(self.known) or len(self.known) + len(new) > KEPT_WORDS:
+            self.known, self.tokens, new = strings[:0], (Tokens(self.a_bytes), Tokens(self.b_bytes)), strings
+            place = pa.nulls(len(strings), pa.int32())
         a, b = self.tokens
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
         for at in range(0, max(1, len(new)), 5000):
-            part = new[at : at + 5000]
+            part = new[at : at + 5000].to_pylist()
             blank_first = [" " + s for s in part]
             expected = [s.encode() for s in blank_first]
             a.add([x.ids for x in self.a.encode_batch_fast(blank_first, add_special_tokens=False)], expected)
             b.add(self.b.encode(part, num_threads=1), expected)
         a.join()
         b.join()
-        return np.fromiter(map(self.place.__getitem__, strings), np.int64, len(strings))
+        places = place.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known = pa.concat_arrays([self.known.cast(strings.type), new])
+        return places
 
 
 def _aligned(pair: TokenizerPair, texts: pa.Array) -> dict[str, object]:
@@ -178,7 +185,7 @@ def _aligned(pair: TokenizerPair, texts: pa.Array) -> dict[str, object]:
     digests, links = [None] * len(texts), []
     flat, counts = pair.units(texts)
     coded = flat.dictionary_encode()
-    words, owner = pair.encode(coded.dictionary.to_pylist())[coded.indices.to_numpy()], np.repeat(np.arange(len(texts)), counts)
+    words, owner = pair.encode(coded.dictionary)[coded.indices.to_numpy()], np.repeat(np.arange(len(texts)), counts)
     a, b = pair.tokens
     wrong = np.unique(owner[~(a.right & b.right)[words]])
     usable = ~np.isin(owner, wrong) & (pc.binary_length(texts).to_numpy() > 0)[owner]
@@ -258,7 +265,7 @@ def link_strength(aligned: DataFrame) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts, best = table.value
-        for part in parts:
+        for part in chain.from_iterable(even_slices(x, pc.list_value_length(x["links"]), SLICE_LINKS) for x in parts):
             links = part["links"]
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(links).to_numpy())])
             place = np.searchsorted(codes, pc.list_flatten(links).to_numpy())

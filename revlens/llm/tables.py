@@ -34,13 +34,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def even_slices(batch: pa.RecordBatch, sizes: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows whose ``sizes`` add up to about ``size``, to bound what a worker holds."""
+    run = np.cumsum(sizes.to_numpy().astype(np.int64)) // size
+    starts = np.flatnonzero(np.diff(run, prepend=-1))
+    for low, high in zip(starts, [*starts[1:], len(run)]):
+        yield batch.slice(low, high - low)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Batches of whole rows with about ``size`` bytes in their column ``text``, to bound what a worker holds."""
+    """Batches of whole rows with about ``size`` bytes in their column ``text``."""
     for batch in filter(len, batches):
-        run = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64)) // size
-        starts = np.flatnonzero(np.diff(run, prepend=-1))
-        for low, high in zip(starts, [*starts[1:], len(run)]):
-            yield batch.slice(low, high - low)
+        yield from even_slices(batch, pc.binary_length(batch["text"]), size)
 
 
 def quantile_cuts(df: DataFrame, key, parts: int) -> list:

@@ -4,9 +4,10 @@ import collections
 import itertools
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from revlens.llm import components, curve_shards, mixing, nearest, ngram_join, url_filter
+from revlens.llm import components, curve_shards, mixing, nearest, ngram_join, tables, url_filter
 
 
 def test_apportionment_takes_the_highest_quotients(spark):
@@ -194,3 +195,9 @@ def test_shards_are_even_gapless_and_compact(spark):
     assert np.mean([len(s) for s in sources.values()]) < 6
     assert curve_shards.document_shards(df.limit(3)).count() == 3
     assert curve_shards.document_shards(df.limit(0)).count() == 0
+
+
+def test_slices_hold_whole_rows_of_about_one_size():
+    sizes = pa.array([4, 4, 4, 30, 1, 0])
+    parts = list(tables.even_slices(pa.RecordBatch.from_arrays([sizes], ["n"]), sizes, 10))
+    assert [p["n"].to_pylist() for p in parts] == [[4, 4], [4], [30, 1, 0]]
