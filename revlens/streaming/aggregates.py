@@ -61,7 +61,7 @@ def start_changelog_aggregate(
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_stateful(stream.sparkSession, writer)
+    return start_stateful(stream.sparkSession, writer, checkpoint_dir)
 
 
 def read_latest(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
@@ -151,4 +151,4 @@ def start_daily_counts(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_stateful(stream.sparkSession, writer)
+    return start_stateful(stream.sparkSession, writer, checkpoint_dir)

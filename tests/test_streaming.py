@@ -185,3 +185,18 @@ def test_line_numbers_across_file_splits(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = {r["line_number"]: r["user_id"] for r in ingest.read_ingested(spark, paths).collect()}
     assert got == {i + 1: f"U{i}" for i in range(400)}
+
+
+def test_local_checkpoints_are_written_without_shell_commands(spark, scratch_dir):
+    from revlens.streaming import state
+
+    seen = []
+
+    class Writer:
+        def start(self):
+            seen.append(spark.conf.get(state.FILES, None))
+
+    state.start_stateful(spark, Writer(), scratch_dir)
+    assert seen == [state.RENAMED_FILES]
+    assert spark.conf.get(state.FILES, None) is None
+    assert spark._jvm.java.lang.Class.forName(state.RENAMED_FILES)
