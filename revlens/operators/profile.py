@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import WORD_PATTERN
-from revlens.sources.landing import OBJECT_SHAPE, is_one_value, parse_line
+from revlens.functions.text import is_blank
+from revlens.sources.landing import in_braces, is_one_value, parse_line
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -55,8 +55,8 @@ def profile_json_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         ),
     )
     line, fields = F.col("__line"), F.col("__fields")
-    non_blank = line.rlike(WORD_PATTERN)
-    is_object = fields.isNotNull() & line.rlike(OBJECT_SHAPE) & F.col("__parses")
+    non_blank = ~is_blank(line)
+    is_object = fields.isNotNull() & in_braces(line) & F.col("__parses")
     marker = F.struct(
         F.lit(None).cast("string").alias("key"),
         F.lit(None).cast("variant").alias("val"),

@@ -229,3 +229,28 @@ def test_file_profile(spark, odd):
     assert row["column_count"] == len(names)
     assert "rating:string" in row["schema_text"]
     assert "timestamp:bigint" in row["schema_text"]
+
+
+def test_validation_compiles_to_methods_that_the_jvm_optimizes(spark, capsys):
+    # The JVM only interprets methods of more than 8000 bytes, which made every line several times as slow.
+    import re
+
+    from revlens.sources import landing
+
+    lines = spark.range(5).selectExpr("'f' file_name", "id line_number", "concat('{\"asin\": \"', id, '\"}') value")
+    landing.valid_records(lines).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_ends_of_a_line_are_judged_like_the_whole_line(spark):
+    # Lines made up for the test: (line, is it blank, does it stand in braces)
+    from pyspark.sql import functions as F
+
+    from revlens.functions.text import is_blank
+    from revlens.sources.landing import in_braces
+
+    cases = [("", True, False), (" \t　 ", True, False), ("​", False, False), (" {} \r", False, True), ("{\n}", False, True),
+             ("　{}", False, False), ("[{}]", False, False), ("{", False, False), ("} {", False, False)]
+    found = spark.createDataFrame([c[:1] for c in cases], "value string").select("value", is_blank("value"), in_braces(F.col("value")))
+    assert [tuple(r) for r in found.collect()] == cases
