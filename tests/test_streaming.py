@@ -187,6 +187,18 @@ def test_line_numbers_across_file_splits(spark, scratch_dir):
     assert got == {i + 1: f"U{i}" for i in range(400)}
 
 
+def test_late_batches_read_few_folders_of_fingerprints(spark, scratch_dir):
+    # Every record is delivered again many batches later; the reviews are made up for the test.
+    lines = [rec(f"Z{i}", f"U{i}", 1600000000000 + i, 5.0, "Fine") for i in range(18)]
+    paths = ingest.IngestPaths.under(scratch_dir)
+    for batch_id, line in enumerate([*lines, *lines[:1], *lines[17:]]):
+        ingest.process_batch(stream_frame(spark, [(f"landing/{batch_id}.jsonl", 1696118400 + batch_id, [line])]), batch_id, paths)
+    kept = ingest.read_ingested(spark, paths)
+    assert sorted(r.file_name for r in kept.collect()) == sorted(f"landing/{i}.jsonl" for i in range(18))
+    folders = {os.path.dirname(f) for f in ingest._earlier_hashes(spark, paths.table, 18).inputFiles()}
+    assert len(folders) == 3
+
+
 def test_local_checkpoints_are_written_without_shell_commands(spark, scratch_dir):
     from revlens.streaming import state
 
