@@ -29,3 +29,17 @@ def test_topics_part_reviews_by_their_words(spark):
 
 def test_every_review_is_described(spark, odd):
     assert review_topics(spark, odd).count() == cleaned_reviews(spark, odd).count()
+
+
+def test_texts_are_prepared_once(spark, odd):
+    read = review_topics(spark, odd).inputFiles()
+    assert read and not any("reviews.parquet" in path for path in read)
+
+
+def test_rounds_of_learning_read_kept_words(spark, monkeypatch):
+    kept = []
+    fit = topics.LDA.fit
+    monkeypatch.setattr(topics.LDA, "fit", lambda machine, counted: (kept.append(counted.storageLevel), fit(machine, counted))[1])
+    reviews = spark.createDataFrame([(" ".join(words),) for words in (SOUND, POWER) * 5], "text string")
+    topics.learn_topics(reviews, 2)
+    assert [level.useDisk and level.useMemory for level in kept] == [True]
