@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -117,7 +118,8 @@ class BytePairCoder:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self.whole = {token: str(rank) for token, rank in ranks.items()}
+        # Ids are kept as the bytes of 32-bit numbers, so that those of a text only have to be joined.
+        self.whole = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)
         self.lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
@@ -127,7 +129,7 @@ class BytePairCoder:
         inside = np.ones(len(data), dtype=bool)
         inside[np.cumsum([len(token) for token in ranks]) - 1] = False
         self.neighbours[data[:-1][inside[:-1]], data[1:][inside[:-1]]] = True
-        self.known: dict[str, str] = {}
+        self.known: dict[str, bytes] = {}
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._load("merges", {k: np.array(v, dtype=np.int32) for k, v in zip(("left_token", "right_token", "merged"), zip(*merges))})
@@ -174,8 +176,11 @@ class BytePairCoder:
         for query, parts in ((ENCODE_SQL, short), (ENCODE_LONG_SQL, long)):
             for start, end in _slices(parts, QUERY_BYTES):
                 some = parts[start:end]
-                ids.update((some[i], found) for i, found in self._contract(some, query))
-        self.known.update({word: " ".join([ids[part] for part in parts]) for word, parts in new.items()})
+                places, found = zip(*self._contract(some, query))
+                data = np.fromstring(" ".join(found), dtype=np.int32, sep=" ").tobytes()
+                ends = np.cumsum([4 * (text.count(" ") + 1) for text in found]).tolist()
+                ids.update((some[i], data[a:b]) for i, a, b in zip(places, [0, *ends], ends))
+        self.known.update({word: b"".join([ids[part] for part in parts]) for word, parts in new.items()})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -184,11 +189,12 @@ class BytePairCoder:
         # A blank after a non-blank always begins a word, so texts fall into chunks that are
         # encoded alike wherever they stand.  Texts with wider gaps are cut by the pattern alone.
         chunked = [self.pattern.findall(t) if "  " in t or " \n" in t or t[-1:].isspace() else _chunks(t) for t in texts]
-        new = {chunk for chunks in chunked for chunk in chunks if chunk not in self.known}
-        parts = {chunk: self.pattern.findall(chunk) for chunk in new}
+        new = set(chain.from_iterable(chunked)).difference(self.known)
+        # The pattern never cuts letters with at most one blank before them.
+        parts = {chunk: [chunk] if chunk.removeprefix(" ").isalpha() else self.pattern.findall(chunk) for chunk in new}
         self._learn({word for words in parts.values() for word in words if word not in self.known})
-        self.known.update({chunk: " ".join([self.known[w] for w in words]) for chunk, words in parts.items() if len(words) > 1})
-        return [np.fromstring(" ".join([self.known[c] for c in chunks]), dtype=np.int32, sep=" ") for chunks in chunked]
+        self.known.update({chunk: b"".join([self.known[w] for w in words]) for chunk, words in parts.items() if len(words) > 1})
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype=np.int32) for chunks in chunked]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""
